@@ -43,11 +43,11 @@ def whitespace_tokens(text: Column | str) -> Column:
     """
     t = F.col(text) if isinstance(text, str) else text
     parts = F.split(F.lower(t), r"\s", -1)
-    # Drop the run of empty strings at the end, keeping at least one element.
+    # Drop the run of empty strings at the end.  A text without any separator
+    # (the empty text included) stays a one-element list.
     last = F.aggregate(F.sequence(F.lit(1), F.size(parts)), F.lit(0),
                        lambda acc, i: F.when(F.element_at(parts, i) != "", i).otherwise(acc))
-    return F.when(F.size(parts) == 0, parts).otherwise(
-        F.slice(parts, 1, F.greatest(last, F.lit(1))))
+    return F.when(F.size(parts) <= 1, parts).otherwise(F.slice(parts, 1, last))
 
 
 def sparse_arrays(vector: Column | str) -> tuple[Column, Column]:

@@ -116,3 +116,28 @@ def train_test_split(df: DataFrame, keys: Sequence[str], train_share: float = 0.
     """
     return df.withColumn(part_col, F.when(split_fraction(keys, seed) < train_share, "train")
                          .otherwise("test"))
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], rank_name: str = "rank",
+                num_partitions: int | None = None) -> DataFrame:
+    """Add the 1-based position of each row in a total ``order``.
+
+    Like :func:`dense_index`, the rows are range-partitioned on the order and
+    numbered within partitions, and partition offsets come from a table with
+    one row per partition, so no single task sorts the whole input.  The
+    order must be total (break ties with a key) for the ranks to be stable.
+    The result stays range-partitioned and sorted, ready for an ordered write.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .withColumn("_part", F.shiftright(F.col("_mid"), _POS_BITS))
+              .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POS_BITS) - 1)))
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0))
+                           .alias("_offset"))
+    return (tagged.join(F.broadcast(offsets), "_part")
+            .withColumn(rank_name, F.col("_offset") + F.col("_pos") + 1)
+            .drop("_mid", "_part", "_pos", "_offset"))
