@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltag.functions.columns import DAY_PERIODS, clean_title, hour_of_day, time_of_day
-from reeltag.operators import profile
+from reeltag.operators import profile, sketches
 from reeltag.operators import ratings as rops
 from reeltag.sources.tables import read_table
 from reeltag.session import work_dir
+from reeltag.sources.snapshots import SnapshotTable
 
 
 def _ratings(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -131,3 +132,42 @@ def ratings_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count_distinct("user_id").alias("n_users"),
                  F.count(F.lit(1)).alias("n_ratings"),
                  F.avg("rating").alias("mean_rating")))
+
+
+def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct users with a valid rating, per item."""
+    r = _ratings(spark, data_dir, "user_id", "item_id", "rating").where(
+        rops.valid_rating("rating"))
+    return sketches.approx_distinct_per_key(r, "item_id", "user_id", "approx_users")
+
+
+def approx_item_rating_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of each item's valid ratings, with the exact count."""
+    r = _ratings(spark, data_dir, "item_id", "rating").where(rops.valid_rating("rating"))
+    return sketches.approx_quartiles_per_key(r, "item_id", "rating")
+
+
+def approx_heavy_items(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Items holding at least ``share`` of all log rows, found in bounded memory."""
+    return sketches.heavy_hitters(_ratings(spark, data_dir, "item_id"), "item_id", share)
+
+
+def merge_rating_increment(spark: SparkSession, table_root: str,
+                           increment: DataFrame) -> DataFrame:
+    """Upsert raw increment rows into the current-rating snapshot table at ``table_root``.
+
+    The merged table is committed as the next snapshot (atomically; a rerun
+    after a stop rewrites the uncommitted snapshot) and returned.  Applying
+    the same increment again yields the same rows.
+    """
+    table = SnapshotTable(spark, table_root)
+    merged = rops.merge_current(table.read().select(*rops.RATING_COLS), increment)
+    table.commit(merged)
+    return table.read().select(*rops.RATING_COLS)
+
+
+def start_rating_table(spark: SparkSession, table_root: str, ratings: DataFrame) -> DataFrame:
+    """Commit the current ratings of a raw log as the first snapshot of a table."""
+    table = SnapshotTable(spark, table_root)
+    table.commit(rops.current_ratings(ratings.select(*rops.RATING_COLS), with_events=False))
+    return table.read()
