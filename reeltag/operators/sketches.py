@@ -53,10 +53,10 @@ def _misra_gries(col: str, k: int):
                 counters = counters[counters > 0]
         counters = counters.astype("int64")
         kept = int(counters.sum())
-        out = pd.DataFrame({col: counters.index.astype("Int64"), "count": counters.values,
-                            "slack": 0})
-        yield pd.concat([out, pd.DataFrame({col: [pd.NA], "count": [0],
-                                            "slack": [seen - kept]})], ignore_index=True)
+        # One row per kept counter, then one row carrying the partition's slack.
+        ids = pd.array(list(counters.index) + [None], dtype="Int64")
+        yield pd.DataFrame({col: ids, "count": list(counters.values) + [0],
+                            "slack": [0] * len(counters) + [seen - kept]})
     return summarise
 
 
