@@ -72,50 +72,72 @@ def _walk_expr(run: str, matches: str) -> Column:
 def segment(df: DataFrame, keys: Sequence[str], text_col: str, lexicon: DataFrame,
             out_col: str = "tokens", keep_other: bool = False,
             num_partitions: int | None = None) -> DataFrame:
-    """Add ``out_col`` (array of words in text order) to every row of ``df``.
-
-    ``keys`` must identify rows.  NULL or Han-free text gives an empty list.
-    With ``keep_other`` every run of non-Han, non-white-space characters is
-    kept as one token; otherwise such characters only separate runs.
+    """Replace ``text_col`` by ``out_col`` (array of words in text order) on every row.
+
+    ``keys`` must identify rows; the other columns are carried along.  NULL or
+    Han-free text gives an empty list.  With ``keep_other`` every run of
+    non-Han, non-white-space characters is kept as one token; otherwise such
+    characters only separate runs.
+
+    One generator pass emits, per text, a marker row (carrying the other
+    columns), a marker per run (carrying the run) and the run's candidate
+    substrings.  Candidates are matched against the lexicon in a broadcast
+    join (a shuffle join for a very large lexicon); the rows are then
+    hash-partitioned on the key once, and both regroupings (per run, then per
+    text) reuse that partitioning.
     """
     keys = list(keys)
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    words, n_words = _maybe_broadcast(lexicon_words(lexicon))
+    words, n_words = _maybe_broadcast(
+        lexicon_words(lexicon).withColumn("_hit", F.lit(True)))
     max_len = 1
     if n_words:
         max_len = int(lexicon_words(lexicon).agg(F.max(F.char_length("word"))).first()[0])
 
-    docs = df.repartition(n, *keys)
-    pattern = ALL_RUN_RE if keep_other else HAN_RUN_RE
-    runs = docs.select(*keys, F.posexplode(
-        F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(pattern), F.lit(0)))
-        .alias("run_no", "run"))
-    han_run = F.col("run").rlike(HAN_WORD_RE)
-
-    cand = runs.where(han_run & F.lit(max_len >= 2)).select(
-        *keys, "run_no", "run",
-        F.explode(F.expr(
-            f"flatten(transform(sequence(0, char_length(run) - 2), p -> "
-            f"transform(sequence(2, least({max_len}, char_length(run) - p)), "
-            f"l -> named_struct('p', p, 'l', l))))")).alias("c"))
-    cand = cand.select(*keys, "run_no", F.col("c.p").alias("p"), F.col("c.l").alias("l"),
-                       F.substr("run", F.col("c.p") + 1, F.col("c.l")).alias("word"))
-    matches = (cand.join(words, "word")
+    carried = [c for c in df.columns if c not in keys and c != text_col]
+    doc = F.struct(*carried) if carried else F.struct(F.lit(True).alias("_row"))
+    src = df.select(*keys, doc.alias("_doc"),
+                    F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+    doc_type = src.schema["_doc"].dataType.simpleString()
+    pattern = (ALL_RUN_RE if keep_other else HAN_RUN_RE).replace("\\", "\\\\")
+    elem = ("named_struct('run_no', {i}, 'run', {r}, 'p', {p}, 'l', {l}, 'word', {w}, "
+            "'doc', {d})")
+    null_doc = f"CAST(NULL AS {doc_type})"
+    doc_marker = elem.format(i="-1", r="CAST(NULL AS STRING)", p="-1", l="0",
+                             w="CAST(NULL AS STRING)", d="_doc")
+    run_marker = elem.format(i="i", r="r", p="-1", l="0", w="CAST(NULL AS STRING)",
+                             d=null_doc)
+    cand = elem.format(i="i", r="CAST(NULL AS STRING)", p="c.p", l="c.l",
+                       w="substr(r, c.p + 1, c.l)", d=null_doc)
+    candidates = (f"CASE WHEN {max_len} >= 2 AND r RLIKE '{HAN_WORD_RE}' THEN "
+                  f"transform(flatten(transform(sequence(0, char_length(r) - 2), p -> "
+                  f"transform(sequence(2, least({max_len}, char_length(r) - p)), "
+                  f"l -> named_struct('p', p, 'l', l)))), c -> {cand}) "
+                  f"ELSE array() END")
+    elements = (f"concat(array({doc_marker}), flatten(transform("
+                f"regexp_extract_all(_text, '{pattern}', 0), (r, i) -> "
+                f"concat(array({run_marker}), {candidates}))))")
+    rows = src.select(*keys, F.inline(F.expr(elements)))
+    looked_up = rows.join(words, "word", "left").where(
+        (F.col("p") < 0) | F.col("_hit").isNotNull())
+
+    per_run = (looked_up.repartition(n, *keys)
                .groupBy(*keys, "run_no")
-               .agg(F.array_sort(F.collect_list(
-                   F.struct(F.col("p").cast("int").alias("p"),
-                            (-F.col("l")).cast("int").alias("nl")))).alias("m")))
-
-    run_tokens = (runs.join(matches, [*keys, "run_no"], "left")
-                  .select(*keys, "run_no",
-                          F.when(han_run, _walk_expr("run", "m"))
-                          .otherwise(F.array("run")).alias("toks")))
-    per_doc = (run_tokens.groupBy(*keys)
-               .agg(F.array_sort(F.collect_list(F.struct("run_no", "toks"))).alias("r"))
-               .select(*keys, F.flatten(F.col("r.toks")).alias(out_col)))
-    return (docs.join(per_doc, keys, "left")
-            .withColumn(out_col, F.coalesce(F.col(out_col), F.expr(_EMPTY_STR_ARRAY))))
+               .agg(F.max("run").alias("run"), F.max("doc").alias("doc"),
+                    F.array_sort(F.collect_list(F.when(F.col("p") >= 0, F.struct(
+                        F.col("p").cast("int").alias("p"),
+                        (-F.col("l")).cast("int").alias("nl")))))
+                    .alias("m")))
+    toks = (F.when(F.col("run_no") < 0, F.expr(_EMPTY_STR_ARRAY))
+            .when(F.col("run").rlike(HAN_WORD_RE), _walk_expr("run", "m"))
+            .otherwise(F.array("run")))
+    per_doc = (per_run.select(*keys, "run_no", "doc", toks.alias("toks"))
+               .groupBy(*keys)
+               .agg(F.max("doc").alias("_doc"),
+                    F.array_sort(F.collect_list(F.struct("run_no", "toks"))).alias("r")))
+    return per_doc.select(*keys, *[F.col(f"_doc.{c}").alias(c) for c in carried],
+                          F.flatten(F.col("r.toks")).alias(out_col))
 
 
 def stop_words(stopwords: DataFrame, word_col: str = "word") -> DataFrame:
