@@ -2,17 +2,14 @@
 
 Jobs that cut lineage, keep streaming state or write intermediate tables do so
 under the folder named by ``spark.checkpoint.dir``.  On a cluster that setting
-names a shared file system; the helpers here read it from the session and only
-fall back to a folder beneath the session's warehouse when it is unset, which
-is the case in small local runs and tests.
+names a shared file system that every executor and the driver can reach.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -41,18 +38,16 @@ def build_session(master: str = "local[*]", app_name: str = "reeltag",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, registering it with the context.
+    """Return the shared checkpoint folder and register it with the context.
 
-    The folder comes from ``spark.checkpoint.dir`` (or a directory already set
-    on the SparkContext).  Only when neither is present does the library pick
-    ``<warehouse>/_reeltag_checkpoints`` and record it in the session.
+    The folder comes from ``spark.checkpoint.dir``, or from a folder that the
+    caller has already set on the SparkContext.  With neither, there is no
+    place that all executors are known to share, so this raises.
     """
     sc = spark.sparkContext
     root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_reeltag_checkpoints"
-        spark.conf.set(_CHECKPOINT_KEY, root)
+        raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that the driver and all executors share")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
@@ -64,6 +59,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared root and return the written table.
+
+    This cuts the lineage: what follows reads files that survive the loss of an
+    executor, and the work that made them is done once.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local paths can be opened by Python code."""
     if path.startswith("file://"):
@@ -71,11 +77,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def ensure_local_dir(path: str) -> str:
-    """Create a local folder if the path is local; remote paths are left to Spark."""
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(p, exist_ok=True)
-    return path
