@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltag.llm import simhash_dedup
+from reeltag.llm import simhash_dedup, text_fingerprints
 from reeltag.sources.tables import read_table
 
 
@@ -21,3 +21,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = simhash_dedup.near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                          "component_id")
+
+
+def edited_text_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document and an edited copy, and compare it with the copy and its neighbour."""
+    compared = text_fingerprints.edited_fingerprints(read_table(spark, data_dir, "documents"))
+    return compared.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        *[text_fingerprints.as_text(F.col(c)).alias(c) for c in ("fingerprint", "edited_fingerprint")],
+        "near_edited", "near_next")
