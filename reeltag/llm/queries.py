@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltag.llm import simhash_dedup, text_fingerprints
+from reeltag.llm import license_scan, simhash_dedup, text_fingerprints
 from reeltag.sources.tables import read_table
 
 
@@ -30,3 +30,25 @@ def edited_text_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         *[text_fingerprints.as_text(F.col(c)).alias(c) for c in ("fingerprint", "edited_fingerprint")],
         "near_edited", "near_next")
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find licence names and notices in every document.
+
+    n_base, first_word, last_word and base_labels cover the plain licence names;
+    labels also holds the notices of particular versions; score is the best
+    share of a notice's words found in place.
+    """
+    found = license_scan.find_notices(read_table(spark, data_dir, "documents"))
+    names = [n.label for n in license_scan.NAMES]
+    base = F.filter("matches", lambda m: m["label"].isin(names))
+
+    def labels(matches):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    places = F.transform("base", lambda m: m["place"])
+    return found.withColumn("base", base).select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        labels(F.col("base")).alias("base_labels"), labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["coverage"])), F.lit(0.0)).alias("score"))
