@@ -66,7 +66,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     executor, and the work that made them is done once.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
