@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltag.llm import license_scan, simhash_dedup, text_fingerprints
+from reeltag.llm import license_scan, sequence_packing, simhash_dedup, text_fingerprints, token_files
+from reeltag.llm.tokenization import tokenizer_path
+from reeltag.session import work_dir
 from reeltag.sources.tables import read_table
 
 
@@ -52,3 +54,19 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
         labels(F.col("base")).alias("base_labels"), labels(F.col("matches")).alias("labels"),
         F.coalesce(F.array_max(F.transform("matches", lambda m: m["coverage"])), F.lit(0.0)).alias("score"))
+
+
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to compressed files and list what the files hold."""
+    folder = work_dir(spark, "token_files")
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_path())
+    read = token_files.read_token_files(spark, folder)
+    return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the tokens of all documents into sequences of 2048 and list each piece's place."""
+    pieces = sequence_packing.token_pieces(read_table(spark, data_dir, "documents"), tokenizer_path())
+    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return sequence_packing.pack_pieces(digests)
