@@ -30,7 +30,7 @@ _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b
 _BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
 
-class _Numbers(dict):
+class Numbering(dict):
     """Numbers its keys in the order in which they are first asked for."""
 
     def __missing__(self, key: bytes) -> int:
@@ -54,7 +54,7 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known = _Numbers()
+        self.known = Numbering()
         self.pieces: dict[str, list[int]] = {}
         self.ids, self.ends = array("I"), array("q", [0])
 
