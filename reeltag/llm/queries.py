@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltag.llm import license_scan, sequence_packing, simhash_dedup, text_fingerprints, token_files
+from reeltag.llm import decontamination, language_id, license_scan, sequence_packing
+from reeltag.llm import simhash_dedup, span_dedup, text_fingerprints, token_files
 from reeltag.llm.tokenization import tokenizer_path
 from reeltag.session import work_dir
 from reeltag.sources.tables import read_table
@@ -70,3 +71,23 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = sequence_packing.token_pieces(read_table(spark, data_dir, "documents"), tokenizer_path())
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return sequence_packing.pack_pieces(digests)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document; a third of the documents is held out of training."""
+    docs = read_table(spark, data_dir, "documents", ("doc_id", "text", "lang"))
+    held_out = language_id.held_out(F.col("doc_id"))
+    model = language_id.train(language_id.training_runs(docs.where(~held_out)))
+    return (language_id.predict(docs.select("doc_id", "text"), model)
+            .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with passages that repeat across them cut from every text but the first."""
+    return span_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that stand in documents, with their similarity and place."""
+    return decontamination.find_items(read_table(spark, data_dir, "documents"),
+                                      read_table(spark, data_dir, "benchmark"))
