@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltag.llm import decontamination, language_id, license_scan, sequence_packing
+from reeltag.llm import decontamination, language_id, license_scan, quality_model, sequence_packing
 from reeltag.llm import simhash_dedup, span_dedup, text_fingerprints, token_files
 from reeltag.llm.tokenization import tokenizer_path
 from reeltag.session import work_dir
@@ -91,3 +91,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that stand in documents, with their similarity and place."""
     return decontamination.find_items(read_table(spark, data_dir, "documents"),
                                       read_table(spark, data_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by a language model of the documents labelled good and not toxic."""
+    labels = read_table(spark, data_dir, "labels")
+    return quality_model.classify_quality(read_table(spark, data_dir, "documents"),
+                                          labels.where("quality = 1 AND toxic = 0"))
