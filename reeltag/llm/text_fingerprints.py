@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltag.llm.ranges import range_number
+
 #: Four fields of 15 bits in a long: 14 bits of count and one that takes the carry.
 _ONES = sum(1 << 15 * k for k in range(4))
 _FIELDS = _ONES * (2**14 - 1)
@@ -95,16 +97,8 @@ def with_following(docs: DataFrame, columns: list[str], prefix: str = "next_") -
     The largest row of each range also goes, as a guest, to the range above it,
     whose last row needs it.  Null ids come last; equal ids are ordered by text.
     """
-    spark = docs.sparkSession
-    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shares = [i / ranges for i in range(1, ranges)]
-    bounds = sorted(set(docs.agg(F.percentile_approx("doc_id", shares, 100 * ranges)).first()[0] or []))
-    # the search takes two short scans: a coarse one, then one within the slice found
-    coarse = bounds[::64]
-    at = F.size(F.filter(F.lit(coarse).cast("array<long>"), lambda b: F.col("doc_id") > b))
-    fine = F.size(F.filter(F.slice(F.lit(bounds).cast("array<long>"), F.greatest(at - 1, F.lit(0)) * 64 + 1, 64),
-                           lambda b: F.col("doc_id") > b))
-    placed = docs.withColumn("_range", F.coalesce(F.greatest(at - 1, F.lit(0)) * 64 + fine, F.lit(0)))
+    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = docs.withColumn("_range", range_number(docs, "doc_id", ranges))
     heads = sorted((r["_range"], r["head"]) for r in
                    placed.groupBy("_range").agg(F.max("doc_id").alias("head")).collect() if r["head"] is not None)
     guests = {head: heads[(i + 1) % len(heads)][0] for i, (_, head) in enumerate(heads)}
