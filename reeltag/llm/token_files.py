@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from reeltag.llm.tokenization import word_encoder
 from reeltag.session import saved
 
-BLOCK_TOKENS = 1 << 17
-LANES = 512
+BLOCK_TOKENS = 1 << 18
+LANES = 1024
 CHECKPOINT_ROWS = 128
 SCALE_BITS = 20
 _LEAST = np.uint64(1 << 31)
