@@ -23,7 +23,7 @@ from reeltag.session import saved
 
 ORDER = 4
 CLASSES = 64
-_BATCH_CHARS = 4_000_000
+_BATCH_CHARS = 2_000_000
 
 
 @cache
@@ -67,9 +67,10 @@ def gram_counts(texts: DataFrame) -> DataFrame:
     """(gram, count) over every character of ``texts(text)``."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(CLASSES ** ORDER, np.int64)
+        total = np.zeros(CLASSES ** ORDER, np.int32)
         for part in _parts(frames):
-            total += np.bincount(text_grams(part["text"].tolist())[0], minlength=len(total))
+            grams, counts = np.unique(text_grams(part["text"].tolist())[0], return_counts=True)
+            total[grams] += counts.astype(np.int32)
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"gram": seen, "count": total[seen]})
 
@@ -84,34 +85,43 @@ def kneser_ney(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     classes seen before an n-gram.  Each order has three discounts, for counts of
     one, two and more, estimated from how many n-grams have counts one to four.
     """
-    table = np.zeros(CLASSES ** ORDER)
-    table[grams] = counts
+    table = np.zeros(CLASSES ** ORDER, np.int32)
+    table[grams] = np.minimum(counts, np.iinfo(np.int32).max)
     orders = [table]
     for n in range(ORDER - 1, 0, -1):
-        orders.append((orders[-1].reshape(CLASSES, CLASSES ** n) > 0).sum(axis=0).astype(float))
-    lower = np.full(1, 1.0 / CLASSES)
+        orders.append((orders[-1].reshape(CLASSES, CLASSES ** n) > 0).sum(axis=0, dtype=np.int32))
+    lower = np.full((1, CLASSES), 1.0 / CLASSES, np.float32)
     for seen in reversed(orders):
-        few = [max(1, int((seen == k).sum())) for k in range(1, 5)]
+        few = [max(1, np.count_nonzero(seen == k)) for k in range(1, 5)]
         base = few[0] / (few[0] + 2 * few[1])
         discount = np.array([0.0] + [min(k, max(0.1, k - (k + 1) * base * few[k] / few[k - 1])) for k in (1, 2, 3)])
-        rows = seen.reshape(-1, CLASSES)
-        cut = discount[np.minimum(rows, 3).astype(np.int64)]
-        total = rows.sum(axis=1, keepdims=True)
-        # a context never seen leaves everything to the lower order
-        left = np.where(total > 0, cut.sum(axis=1, keepdims=True) / np.maximum(total, 1), 1.0)
-        backed = np.tile(np.broadcast_to(lower.reshape(-1, 1 if lower.size == 1 else CLASSES), (max(1, lower.size // CLASSES), CLASSES)),
-                         (len(rows) // max(1, lower.size // CLASSES), 1))
-        lower = ((rows - cut) / np.maximum(total, 1) + left * backed).ravel()
-    return np.log(lower).astype(np.float32)
+        contexts = seen.reshape(-1, CLASSES)
+        chances = np.empty(contexts.shape, np.float32)
+        # contexts that end alike back off to the same row; a block of them at a time keeps memory small
+        for begin in range(0, len(contexts), len(lower)):
+            rows = contexts[begin:begin + len(lower)]
+            cut = discount[np.minimum(rows, 3)]
+            total = rows.sum(axis=1, keepdims=True, dtype=np.int64)
+            # a context never seen leaves everything to the lower order
+            left = np.where(total > 0, cut.sum(axis=1, keepdims=True) / np.maximum(total, 1), 1.0)
+            chances[begin:begin + len(lower)] = (rows - cut) / np.maximum(total, 1) + left * lower[:len(rows)]
+        lower = chances
+    return np.log(lower, out=lower).ravel()
+
+
+@cache
+def _scores(grams: bytes, counts: bytes) -> np.ndarray:
+    return kneser_ney(np.frombuffer(grams, np.int32), np.frombuffer(counts, np.int64))
 
 
 def perplexities(docs: DataFrame, counts: DataFrame) -> DataFrame:
     """Add the perplexity per character to ``docs(text, ...)``; texts without characters get null."""
     rows = counts.toPandas()
-    shared = docs.sparkSession.sparkContext.broadcast((rows["gram"].to_numpy(np.int32), rows["count"].to_numpy(np.int64)))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (rows["gram"].to_numpy(np.int32).tobytes(), rows["count"].to_numpy(np.int64).tobytes()))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scores = kneser_ney(*shared.value)
+        scores = _scores(*shared.value)
         for part in _parts(frames):
             grams, lengths = text_grams(part["text"].tolist())
             total = np.concatenate([[0.0], np.cumsum(scores[grams], dtype=float)])
