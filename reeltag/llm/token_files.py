@@ -28,7 +28,7 @@ from reeltag.session import saved
 BLOCK_TOKENS = 1 << 18
 LANES = 1024
 CHECKPOINT_ROWS = 128
-SCALE_BITS = 20
+SCALE_BITS = 18
 _LEAST = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 _SCALE = np.uint64(SCALE_BITS)
