@@ -149,7 +149,8 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.98
     trusted text at all, thresholds are null and nothing is accepted.  Extra
     columns are ignored and repeated rows kept.
     """
-    ids = trusted.select("doc_id").distinct()
+    # always a merge join, so that the plan and its cost are alike at every size
+    ids = trusted.select("doc_id").distinct().hint("merge")
     source = docs.select("doc_id", "text", "lang")
     counts = saved(gram_counts(source.join(ids, "doc_id", "left_semi")), "gram_counts")
     scored = saved(perplexities(source, counts), "perplexities")
