@@ -42,12 +42,9 @@ def item_age(year: Column | str, as_of: int = 1998) -> Column:
     return (F.lit(as_of) - _col(year)).cast("int")
 
 
-def hour_of_day(ts_seconds: Column | str, tz: str = "UTC") -> Column:
-    """Hour (0-23) of an epoch-seconds timestamp in the given zone."""
-    ts = F.timestamp_seconds(_col(ts_seconds))
-    if tz != "UTC":
-        ts = F.from_utc_timestamp(ts, tz)
-    return F.hour(ts)
+def hour_of_day(ts_seconds: Column | str) -> Column:
+    """Hour (0-23, UTC) of an epoch-seconds timestamp, whatever the session's time zone."""
+    return F.pmod(F.floor(_col(ts_seconds) / 3600), F.lit(24)).cast("int")
 
 
 def time_of_day(hour: Column | str, midnight: str | None = "night") -> Column:

@@ -15,10 +15,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltag.functions.columns import clean_title, title_terms
+from reeltag.session import checkpoint_root
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
+def _fixed(tagged: DataFrame) -> DataFrame:
+    """Checkpoint range-partitioned rows, so that sizes and positions come from one partitioning.
+
+    Range bounds come from a sample, and each execution of the plan may draw another.
+    """
+    checkpoint_root(tagged.sparkSession)
+    return tagged.checkpoint()
+
+
 def dense_index(df: DataFrame, col: str, index_name: str = "index",
                 num_partitions: int | None = None) -> DataFrame:
     """Number the distinct non-NULL values of ``col`` 0..n-1 in ascending order.
@@ -37,6 +47,7 @@ def dense_index(df: DataFrame, col: str, index_name: str = "index",
               .select(col,
                       F.shiftright(F.col("_mid"), _POS_BITS).alias("_part"),
                       F.col("_mid").bitwiseAND((1 << _POS_BITS) - 1).alias("_pos")))
+    tagged = _fixed(tagged)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0))
@@ -134,6 +145,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_name: str = "rank",
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright(F.col("_mid"), _POS_BITS))
               .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POS_BITS) - 1)))
+    tagged = _fixed(tagged)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0))

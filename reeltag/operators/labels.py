@@ -2,45 +2,24 @@
 
 A rule is ``(priority, pattern, category_id)``; an article gets the category
 of the lowest-priority rule whose pattern occurs anywhere in its URL
-(case-sensitive substring).  A rule table of bounded size is compiled into one
-ordered ``CASE WHEN`` expression, evaluated row by row with no join or shuffle.
-Larger rule tables are matched with a join on the substring condition and the
-first rule per article is kept with ``min_by``.
+(case-sensitive substring).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rule tables up to this size are compiled into a single expression.
-MAX_RULES_IN_EXPRESSION = 1000
-
-
-def rule_expression(rules: DataFrame, url: Column) -> Column | None:
-    """Ordered CASE expression for a rule table of bounded size, else None."""
-    if rules.count() > MAX_RULES_IN_EXPRESSION:
-        return None
-    ordered = rules.select("priority", "pattern", "category_id").orderBy("priority").collect()
-    expr: Column | None = None
-    for r in ordered:
-        cond = url.contains(F.lit(r["pattern"]))
-        cat = F.lit(r["category_id"]).cast("int")
-        expr = F.when(cond, cat) if expr is None else expr.when(cond, cat)
-    return expr if expr is not None else F.lit(None).cast("int")
 
+def label_by_url(articles: DataFrame, rules: DataFrame, url_col: str = "url",
+                 out_col: str = "category_id") -> DataFrame:
+    """Add the first matching rule's category; drop URL-less and unmatched rows.
 
-def label_by_url(articles: DataFrame, rules: DataFrame, keys: Sequence[str],
-                 url_col: str = "url", out_col: str = "category_id") -> DataFrame:
-    """Add the first matching rule's category; drop URL-less and unmatched rows."""
-    with_url = articles.where(F.col(url_col).isNotNull())
-    expr = rule_expression(rules, F.col(url_col))
-    if expr is not None:
-        return with_url.withColumn(out_col, expr).where(F.col(out_col).isNotNull())
-    keys = list(keys)
-    hits = (with_url.select(*keys, url_col)
-            .join(rules, F.instr(F.col(url_col), F.col("pattern")) > 0)
-            .groupBy(*keys).agg(F.min_by("category_id", "priority").cast("int").alias(out_col)))
-    return with_url.join(hits, keys)
+    The rules become one sorted array, read once as a scalar subquery, and each
+    row takes the first rule whose pattern its URL contains.
+    """
+    ordered = rules.agg(F.array_sort(F.collect_list(F.struct("priority", "pattern", "category_id")))).scalar()
+    matching = F.filter("_rules", lambda r: F.col(url_col).contains(r["pattern"]))
+    return (articles.where(F.col(url_col).isNotNull()).withColumn("_rules", ordered)
+            .withColumn(out_col, F.get(matching, F.lit(0))["category_id"].cast("int")).drop("_rules")
+            .where(F.col(out_col).isNotNull()))

@@ -1,6 +1,6 @@
 """Approximate aggregates for very large rating logs.
 
-* Distinct raters per item: HyperLogLog++ (``approx_count_distinct``).
+* Distinct raters per item: HyperLogLog sketches, exact for small counts.
 * Rating quantiles per item: Greenwald-Khanna summaries (``percentile_approx``).
 * Heavy items: mergeable Misra-Gries summaries.  Each partition keeps at most
   ``k`` counters while it streams through its Arrow batches, so memory is
@@ -18,14 +18,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DISTINCT_RSD = 0.01
+DISTINCT_SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_per_key(df: DataFrame, key: str, col: str, out_col: str,
-                            rsd: float = DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``col`` values per ``key``."""
-    return df.groupBy(key).agg(F.approx_count_distinct(col, rsd).alias(out_col))
+                            sketch_bits: int = DISTINCT_SKETCH_BITS) -> DataFrame:
+    """Distinct ``col`` values per ``key``, estimated by a sketch of 2**sketch_bits registers."""
+    sketch = F.hll_sketch_agg(col, F.lit(sketch_bits))
+    return df.groupBy(key).agg(F.hll_sketch_estimate(sketch).alias(out_col))
 
 
 def approx_quartiles_per_key(df: DataFrame, key: str, col: str,

@@ -21,7 +21,7 @@ from reeltag.sources.tables import read_table
 CONTENT_DDL = """
   neirong STRING, url VARCHAR(255), title VARCHAR(255), date TIMESTAMP_NTZ,
   author VARCHAR(255), editorer VARCHAR(255), laiyuan VARCHAR(255), collnum INT,
-  commentnum INT, sitename INT, id INT, cover VARCHAR(255)
+  commentnum INT, sitename INT, id BIGINT, cover VARCHAR(255)
 """
 # Crawled columns that the table requires, and those limited to 255 characters.
 REQUIRED = ("url", "title", "body", "published", "site_id")
@@ -59,7 +59,7 @@ def append_articles(spark: SparkSession, crawled: DataFrame, table: str) -> Data
         F.col("body").alias("neirong"), "url", "title", F.col("published").alias("date"),
         "author", F.col("editor").alias("editorer"), F.col("origin").alias("laiyuan"),
         F.col("collect_count").alias("collnum"), F.col("comment_count").alias("commentnum"),
-        F.col("site_id").alias("sitename"), F.col("id").cast("int").alias("id"), "cover")
+        F.col("site_id").alias("sitename"), "id", "cover")
     rows.write.insertInto(table)
     outcome_ok = numbered.select("batch_id", "url", F.lit("accepted").alias("status"),
                                  F.lit(None).cast("string").alias("reason"), "id")

@@ -67,7 +67,7 @@ def report_skipped(skipped: DataFrame, out_dir: str) -> int:
 def labelled_articles(inputs: CorpusInputs) -> DataFrame:
     """Records with a URL that matches a rule, with its ``category_id``."""
     articles, _ = articles_and_skipped(inputs.files)
-    return label_by_url(articles, inputs.rules, ARTICLE_KEY)
+    return label_by_url(articles, inputs.rules)
 
 
 def corpus(inputs: CorpusInputs, clean: bool = True) -> DataFrame:

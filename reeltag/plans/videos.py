@@ -7,6 +7,7 @@ whole table as a new snapshot folder and return that snapshot.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,7 +126,7 @@ def tag_videos(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """
     out = out_dir or work_dir(spark, "tag_videos")
     model_path = model_dir or out + "/model"
-    model = _load_or_train(spark, data_dir, model_path)
+    model = load_or_train(spark, data_dir, model_path)
     tagged = tag_with_model(_videos(spark, data_dir), model,
                             read_table(spark, data_dir, "lexicon", ["word"]),
                             read_table(spark, data_dir, "stopwords", ["word"]),
@@ -134,11 +135,13 @@ def tag_videos(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return write_snapshot(tagged, out + "/videocache")
 
 
-def _load_or_train(spark: SparkSession, data_dir: str, model_path: str
+def load_or_train(spark: SparkSession, data_dir: str, model_path: str
                    ) -> classify.NaiveBayesTextModel:
     try:
         return classify.NaiveBayesTextModel.load(spark, model_path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         rows = news.corpus(news.corpus_inputs(spark, data_dir)).checkpoint()
         model, _ = news.train_classifier(rows, model_path)
         return model

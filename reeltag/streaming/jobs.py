@@ -28,9 +28,21 @@ from reeltag.sources.corpus import parse_prediction_lines
 from reeltag.sources.snapshots import SnapshotTable
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether any Parquet part files lie below ``path``."""
+    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).select("path")
+    return not path.endswith("/".join(found.first()["path"].rsplit("/", 1)[1:]))
+
+
 def file_stream(spark: SparkSession, folder: str, pattern: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match ``pattern``."""
+    """Stream the Parquet files of ``folder`` whose names match ``pattern``.
+
+    Where ``pattern`` names a table that is itself a folder, its part files are streamed.
+    """
+    table = f"{folder.rstrip('/')}/{pattern}"
+    if "*" not in pattern and _is_folder(spark, table):
+        folder, pattern = table, "*.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
@@ -143,6 +155,8 @@ def prediction_updates(spark: SparkSession, lines: DataFrame, base_videos: DataF
                        available_now: bool = True) -> DataFrame:
     """Apply prediction lines as they arrive; the largest line_no per id wins.
 
+    A batch that is replayed after a stop finds its own lines among the winners
+    and applies them again, as the videos may not have been written yet.
     ``<out>/winners`` keeps the winning line per id across batches and
     restarts; ``<out>/videocache`` is the video table, upserted per batch for
     the ids whose winner changed, derived from ``base_videos``.
@@ -160,7 +174,7 @@ def prediction_updates(spark: SparkSession, lines: DataFrame, base_videos: DataF
         if winners.current_version() is not None:
             old = winners.read()
             best = (best.join(old.select("id", F.col("line_no").alias("old_no")), "id", "left")
-                    .where(F.col("old_no").isNull() | (F.col("line_no") > F.col("old_no")))
+                    .where(F.col("old_no").isNull() | (F.col("line_no") >= F.col("old_no")))
                     .drop("old_no"))
         best = best.checkpoint()
         upsert_snapshot(s, winners_root, best, ["id"])

@@ -64,11 +64,7 @@ def stream_tag_new_videos(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Video rows tagged as they arrive with one classifier loaded once."""
     out = _out(spark, out_dir, "stream_tag_new_videos")
     model_path = model_dir or out + "/model"
-    try:
-        model = classify.NaiveBayesTextModel.load(spark, model_path)
-    except Exception:
-        rows = news.corpus(news.corpus_inputs(spark, data_dir)).checkpoint()
-        model, _ = news.train_classifier(rows, model_path)
+    model = videos.load_or_train(spark, data_dir, model_path)
     src = jobs.file_stream(spark, data_dir, "videocache.parquet").select(*videos.VIDEO_COLS)
     return jobs.tag_new_videos(
         spark, src, model, read_table(spark, data_dir, "lexicon", ["word"]),

@@ -78,7 +78,7 @@ def test_first_matching_rule_wins(spark):
     arts = spark.createDataFrame(
         [(1, "http://credit.x.com/a"), (2, "http://women.x.com/"), (3, None),
          (4, "HTTP://AUTO.X.COM/"), (5, "http://auto.x.com/it.x.com")], "k INT, url STRING")
-    got = {r.k: r.category_id for r in label_by_url(arts, rules, ["k"]).collect()}
+    got = {r.k: r.category_id for r in label_by_url(arts, rules).collect()}
     assert got == {1: 1, 5: 0}
 
 
