@@ -30,7 +30,7 @@ BLOCK_BITS = 1
 RADIUS = 4 * (BLOCK_BITS + 1) - 1
 SHINGLE = 5
 _SIZE_STEP = 1.2
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 250_000
 _CHUNK = 1 << 12
 #: A-Z become a-z and ASCII punctuation becomes a blank.
 _PLAIN = bytes(ord(" ") if c < 128 and not chr(c).isalnum() else ord(chr(c).lower()) if c < 128 else c for c in range(256))

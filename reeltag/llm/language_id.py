@@ -30,8 +30,8 @@ LEXICON_WORDS = 1000
 BUCKETS = 1 << 16
 GRAM_SIZES = (2, 3, 4, 5)
 _WORDS = re.compile(r"[^\W\d_]+")
-_BATCH_CHARS = 8_000_000
-_KNOWN_WORDS = 400_000
+_BATCH_CHARS = 4_000_000
+_KNOWN_WORDS = 200_000
 
 
 class Model(NamedTuple):

@@ -36,7 +36,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int =
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(tokenizer)
-        for f in frames:
+        for f in (frame.iloc[i:i + 500] for frame in frames for i in range(0, len(frame), 500)):
             rows = []
             for doc_id, ids in zip(f["doc_id"], encoder.encode(f["text"])):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")

@@ -13,8 +13,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-_BATCH_CHARS = 2_000_000
-_KNOWN_WORDS = 500_000
+_BATCH_CHARS = 1_000_000
+_KNOWN_WORDS = 250_000
 
 
 def tokenizer_path(folder: str | None = None) -> str:
