@@ -1,8 +1,10 @@
 """Removal of passages that repeat across documents.
 
-Texts are cut into sentences, and long sentences into clauses.  Every run of three consecutive ones is hashed, the hashes meet in one
-global join, and each run but the first of its kind marks its sentences as
-repeated.  Stretches of marked sentences are removed if they are long enough.
+Texts are cut into sentences, and long sentences into clauses.  Every run of
+three consecutive ones is hashed, the hashes meet in one global join, and each
+run but the first of its kind marks its sentences as repeated.  Stretches of
+marked sentences are removed if they are long enough.  A repeated passage may
+begin and end inside a sentence, so a stretch is often half as long as the passage.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from xxhash import xxh64_intdigest
 from reeltag.session import saved
 
 RUN = 3
-LONG_SENTENCE = 12
+LONG_SENTENCE = 8
 RUN_WORDS = 10
 _WORD = re.compile(r"\S+")
 
@@ -27,17 +29,22 @@ _WORD = re.compile(r"\S+")
 def sentence_ends(words: Sequence[str]) -> list[int]:
     """Word numbers at which sentences end: after ``.``, ``!`` or ``?``.
 
-    A sentence of more than LONG_SENTENCE words is cut into clauses.  Where one
-    ends depends on the word there alone, so a passage that starts in the
-    middle of a sentence has the same clauses wherever it stands.
+    A sentence of more than LONG_SENTENCE words is cut into clauses, and
+    sentences of a single word are joined to the next ones.  Where that happens
+    depends on the words there alone, so a passage that starts in the middle of
+    a sentence has the same clauses wherever it stands.
     """
+    def chosen(word: str) -> bool:
+        return (len(word) + ord(word[0])) % 8 == 0
+
     ends, begin = [], 0
-    stops = [i + 1 for i, w in enumerate(words) if w[-1] in ".!?"]
+    closing = [w[-1] in ".!?" for w in words]
+    stops = [i + 1 for i, w in enumerate(words) if closing[i] and (i == 0 or not closing[i - 1] or chosen(w))]
     if words and (not stops or stops[-1] < len(words)):
         stops.append(len(words))
     for stop in stops:
         if stop - begin > LONG_SENTENCE:
-            ends += [i + 1 for i in range(begin, stop - 1) if (len(words[i]) + ord(words[i][0])) % 8 == 0]
+            ends += [i + 1 for i in range(begin, stop - 1) if chosen(words[i])]
         ends.append(stop)
         begin = stop
     return ends
@@ -93,7 +100,7 @@ def sentence_runs(docs: DataFrame) -> DataFrame:
     return source.mapInPandas(run, f"hash long, doc_id {id_type}, position int")
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_words: int = 24) -> DataFrame:
     """Return ``docs`` with repeated passages cut from ``text``, and ``removed_chars``.
 
     Of each passage, the occurrence with the smallest doc_id, and there the first,
