@@ -7,8 +7,7 @@ the longest lexicon word starting there is taken, else the single character.
 
 The dictionary lookups are a join.  Every Han run emits its candidate
 substrings (each start position with every length from 2 up to the longest
-lexicon word), which are matched against the lexicon with a broadcast hash
-join when the lexicon is small enough and a shuffle join otherwise.  The
+lexicon word), which are joined with the lexicon.  The
 matches of each run are gathered, sorted and walked left to right in a
 JVM-side ``aggregate``.  The input is hash-partitioned on its key once, so the
 per-run and per-text regrouping and the final join back to the text reuse
@@ -29,25 +28,13 @@ HAN_RUN_RE = f"[{HAN_CHARS}]+"
 ALL_RUN_RE = f"(?U)[{HAN_CHARS}]+|[^{HAN_CHARS}\\s]+"
 HAN_WORD_RE = f"^[{HAN_CHARS}]{{2,}}$"
 
-# Lexicons and stop-word lists up to this many rows are broadcast to every
-# task; larger ones are joined with a shuffle.
-BROADCAST_ROWS = 2_000_000
-
-# Stop lists up to this many words are inlined into the filter expression.
-STOP_LIST_LITERAL_ROWS = 10_000
-
 _EMPTY_STR_ARRAY = "CAST(array() AS ARRAY<STRING>)"
 
 
 def lexicon_words(lexicon: DataFrame, word_col: str = "word") -> DataFrame:
-    """Distinct lexicon words that can match inside a Han run (two or more Han chars)."""
+    """Lexicon words that can match inside a Han run (two or more Han chars)."""
     return (lexicon.select(F.col(word_col).alias("word"))
-            .where(F.col("word").rlike(HAN_WORD_RE)).distinct())
-
-
-def _maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROWS) -> tuple[DataFrame, int]:
-    n = df.count()
-    return (F.broadcast(df) if n <= limit else df), n
+            .where(F.col("word").rlike(HAN_WORD_RE)))
 
 
 def _walk_expr(run: str, matches: str) -> Column:
@@ -81,19 +68,17 @@ def segment(df: DataFrame, keys: Sequence[str], text_col: str, lexicon: DataFram
 
     One generator pass emits, per text, a marker row (carrying the other
     columns), a marker per run (carrying the run) and the run's candidate
-    substrings.  Candidates are matched against the lexicon in a broadcast
-    join (a shuffle join for a very large lexicon); the rows are then
+    substrings.  Candidates are joined with the lexicon; the rows are then
     hash-partitioned on the key once, and both regroupings (per run, then per
     text) reuse that partitioning.
     """
     keys = list(keys)
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    words, n_words = _maybe_broadcast(
-        lexicon_words(lexicon).withColumn("_hit", F.lit(True)))
-    max_len = 1
-    if n_words:
-        max_len = int(lexicon_words(lexicon).agg(F.max(F.char_length("word"))).first()[0])
+    # a word listed twice only repeats a match, which the walk skips; without a
+    # distinct, Spark knows the table's size and broadcasts it if it is small
+    words = lexicon_words(lexicon).withColumn("_hit", F.lit(True))
+    max_len = words.agg(F.max(F.char_length("word"))).first()[0] or 1
 
     carried = [c for c in df.columns if c not in keys and c != text_col]
     doc = F.struct(*carried) if carried else F.struct(F.lit(True).alias("_row"))
@@ -140,33 +125,20 @@ def segment(df: DataFrame, keys: Sequence[str], text_col: str, lexicon: DataFram
                           F.flatten(F.col("r.toks")).alias(out_col))
 
 
-def stop_words(stopwords: DataFrame, word_col: str = "word") -> DataFrame:
-    """Distinct stop words with one trailing carriage return removed."""
-    return stopwords.select(strip_line_end(word_col).alias("word")).distinct()
-
-
 def remove_stopwords(df: DataFrame, tokens_col: str, stopwords: DataFrame,
-                     keys: Sequence[str] | None = None) -> DataFrame:
+                     keys: Sequence[str]) -> DataFrame:
     """Drop tokens equal to a stop word (exact, case-sensitive), keeping order and repeats.
 
-    A stop list of bounded size (checked by counting it) is inlined as a
-    literal array and applied with an array filter, row by row and without a
-    shuffle.  Larger
-    lists are applied with an anti join on exploded tokens, regrouped by
-    ``keys``.
+    One trailing carriage return of a stop word is ignored.  ``keys`` must
+    identify rows.  The tokens are anti-joined with the stop list, which Spark
+    broadcasts if the table is small, and regrouped by ``keys``.
     """
-    words = stop_words(stopwords)
-    n = words.count()
-    if n <= STOP_LIST_LITERAL_ROWS or not keys:
-        listed = sorted(r["word"] for r in words.collect())
-        stop_array = F.array(*[F.lit(w) for w in listed]).cast("array<string>")
-        return df.withColumn(tokens_col, F.filter(
-            tokens_col, lambda t: ~F.array_contains(stop_array, t)))
     keys = list(keys)
-    exploded = df.select(*keys, F.posexplode(tokens_col).alias("pos", "word"))
-    kept = (exploded.join(words, "word", "left_anti")
-            .groupBy(*keys)
-            .agg(F.array_sort(F.collect_list(F.struct("pos", "word"))).alias("kw")))
-    return (df.drop(tokens_col).join(kept, keys, "left")
-            .withColumn(tokens_col, F.coalesce(F.col("kw.word"), F.expr(_EMPTY_STR_ARRAY)))
-            .drop("kw"))
+    words = stopwords.select(strip_line_end("word").alias("word"))
+    kept = (df.select(*keys, F.posexplode(tokens_col).alias("pos", "word"))
+            .join(words, "word", "left_anti").groupBy(*keys)
+            .agg(F.array_sort(F.collect_list(F.struct("pos", "word"))).alias("_kept"))
+            .select(*[F.col(k).alias(f"_key_{k}") for k in keys], F.col("_kept.word").alias("_kept")))
+    same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+    tokens = F.coalesce("_kept", F.expr(_EMPTY_STR_ARRAY)).alias(tokens_col)
+    return df.join(kept, same, "left").select(*[tokens if c == tokens_col else c for c in df.columns])

@@ -40,12 +40,29 @@ def test_als_factors_predictions_and_recommendations(spark):
         assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
         brute = sorted(((sum(a * b for a, b in zip(uf[user], vf[i])), i) for i in vf),
                        key=lambda t: (-t[0], t[1]))
-        assert rows[-1].score >= brute[5][0] - 1e-4
+        assert [r.item_id for r in rows] == [i for _, i in brute[:5]]
     sims = rec.top_similar(fact.item_factors, 5, 4).collect()
     assert sims[0].item_id == 5 and abs(sims[0].similarity - 1) < 1e-6
     assert rec.top_similar(fact.item_factors, 12345, 4).count() == 0
 
 
+def test_ties_go_to_the_smallest_items_and_users_can_be_chosen(spark):
+    train = planted(spark)
+    # made up for the test: items 100 to 129 copy the ratings of item 3, so their factors are equal
+    copies = train.where("item_id = 3").selectExpr("user_id", "explode(sequence(100L, 129L)) AS item_id", "rating")
+    fact = rec.train_als(train.union(copies), rank=3, max_iter=5, reg=0.01)
+    uf = {r.id: r.features for r in fact.user_factors.collect()}
+    vf = {r.id: r.features for r in fact.item_factors.collect()}
+    chosen = spark.createDataFrame([(3_000_000_000 + a,) for a in (1, 2, 5, 8)] + [(7,)], "user_id BIGINT")
+    got = {}
+    for r in sorted(rec.recommend(fact, 5, chosen).collect(), key=lambda r: r.rank):
+        got.setdefault(r.user_id - 3_000_000_000, []).append(r.item_id)
+    assert sorted(got) == [1, 2, 5, 8]
+    for user, found in got.items():
+        scores = {i: sum(a * b for a, b in zip(uf[3_000_000_000 + user], v)) for i, v in vf.items()}
+        assert found == sorted(vf, key=lambda i: (-scores[i], i))[:5]
+
+
 def test_average_precision_definition(spark):
     recs = spark.createDataFrame([(1, 1, 1), (1, 2, 9), (1, 3, 2), (2, 1, 5)],
                                  "user_id BIGINT, rank INT, item_id BIGINT")

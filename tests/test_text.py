@@ -70,6 +70,9 @@ def test_remove_stopwords_keeps_order_and_repeats(spark):
     stops = spark.createDataFrame([("的\r",), ("的",), ("",), ("市场 ",)], "word STRING")
     got = {r.k: r.tokens for r in remove_stopwords(df, "tokens", stops, ["k"]).collect()}
     assert got == {1: ["汽车", "市场", "汽车"], 2: []}
+    many = spark.range(20_000).selectExpr("concat('w', id) AS word").union(stops)
+    got = {r.k: r.tokens for r in remove_stopwords(df, "tokens", many, ["k"]).collect()}
+    assert got == {1: ["汽车", "市场", "汽车"], 2: []}
 
 
 def test_first_matching_rule_wins(spark):
