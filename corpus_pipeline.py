@@ -16,8 +16,13 @@ from reeltag.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised: null texts and those without letters."""
+    """Drop documents in which no language can be recognised: null texts and those without letters.
+
+    Languages are learned from the labelled rows.  Without any, letters alone decide.
+    """
     model = language_id.train(language_id.training_runs(docs))
+    if not model.labels:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return (language_id.predict(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
             .drop("lang_pred", "score"))
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from reeltag.llm import (decontamination, language_id, license_scan, quality_model, revisits, sequence_packing,
                          simhash_dedup, span_dedup, text_fingerprints, token_files)
 from reeltag.llm.tokenization import WordEncoder, tokenizer_path
@@ -127,6 +128,12 @@ def test_languages_are_learned_and_switches_found(spark, empty):
     assert {r.lang_pred for r in language_id.predict(table, nothing).collect()} == {"und"}
 
 
+def test_unlabelled_documents_are_kept_if_they_have_letters(spark):
+    texts = [invented(1, 40), "中文", "12 !", "", None]
+    rows = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, rows, "").collect()} == {0, 1}
+
+
 def test_forward_backward_equals_enumeration():
     r = np.random.default_rng(5)
     scores, step = r.normal(size=(5, 2)), r.normal(size=(2, 2))
