@@ -1,10 +1,13 @@
 """Removal of passages that repeat across documents.
 
-Texts are cut into sentences, and long sentences into clauses.  Every run of
-three consecutive ones is hashed, the hashes meet in one global join, and each
-run but the first of its kind marks its sentences as repeated.  Stretches of
-marked sentences are removed if they are long enough.  A repeated passage may
-begin and end inside a sentence, so a stretch is often half as long as the passage.
+Texts are cut into clauses, at most WINDOW words apart, at places that depend on
+the words nearby alone.  A passage therefore has the same clauses wherever it
+stands, but for its first and last words.  Every run of at least three clauses
+and ten words is hashed, the hashes meet in one global join, and each run but
+the first of its kind marks its words as repeated.  Stretches of marked words
+are removed if they are long enough.  Up to WINDOW words at either end of a
+passage may stay, and seven more at its end if the last clauses are short, so
+every repeated passage of 46 words or more holds a stretch of 24.
 """
 
 from __future__ import annotations
@@ -21,58 +24,65 @@ from xxhash import xxh64_intdigest
 from reeltag.session import saved
 
 RUN = 3
-LONG_SENTENCE = 8
 RUN_WORDS = 10
-_WORD = re.compile(r"\S+")
+WINDOW = 8
+_CLOSING = frozenset(".!?\u3002\uff01\uff1f\uff0e\uff61\u0964\u104b\u17d4")
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese letters: scripts that put no blanks between words.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_HAS_UNSPACED = re.compile(f"[{_UNSPACED}]")
+_WORD = re.compile(rf"[{_UNSPACED}][\u3001\u3002\uff01\uff0c\uff0e\uff1f\uff61]*|[^\s{_UNSPACED}]+")
+_FACTOR = 0x9E3779B97F4A7C15
+_INVERSE = pow(_FACTOR, -1, 1 << 64)
 
 
-def sentence_ends(words: Sequence[str]) -> list[int]:
-    """Word numbers at which sentences end: after ``.``, ``!`` or ``?``.
+def split_words(text: str) -> list[str]:
+    """Words between blanks; in scripts without blanks, each letter with the marks after it."""
+    return _WORD.findall(text) if _HAS_UNSPACED.search(text) else text.split()
 
-    A sentence of more than LONG_SENTENCE words is cut into clauses, and
-    sentences of a single word are joined to the next ones.  Where that happens
-    depends on the words there alone, so a passage that starts in the middle of
-    a sentence has the same clauses wherever it stands.
+
+def clause_ends(words: Sequence[str], hashes: np.ndarray) -> np.ndarray:
+    """Word numbers at which clauses end.
+
+    Of every WINDOW words in a row, the one with the smallest hash ends a clause;
+    words that end a sentence go before all others.
     """
-    def chosen(word: str) -> bool:
-        return (len(word) + ord(word[0])) % 8 == 0
-
-    ends, begin = [], 0
-    closing = [w[-1] in ".!?" for w in words]
-    stops = [i + 1 for i, w in enumerate(words) if closing[i] and (i == 0 or not closing[i - 1] or chosen(w))]
-    if words and (not stops or stops[-1] < len(words)):
-        stops.append(len(words))
-    for stop in stops:
-        if stop - begin > LONG_SENTENCE:
-            ends += [i + 1 for i in range(begin, stop - 1) if chosen(words[i])]
-        ends.append(stop)
-        begin = stop
-    return ends
+    closing = np.fromiter((w[-1] in _CLOSING for w in words), bool, len(words))
+    ranks = hashes >> np.uint64(1) | (~closing).astype(np.uint64) << np.uint64(63)
+    chosen = np.zeros(len(words), bool)
+    chosen[-1:] = True
+    if len(words) >= WINDOW:
+        windows = np.lib.stride_tricks.sliding_window_view(ranks, WINDOW)
+        chosen[windows.argmin(axis=1) + np.arange(len(windows))] = True
+    return np.flatnonzero(chosen) + 1
+
+
+def _powers(factor: int, n: int) -> np.ndarray:
+    steps = np.full(n, factor, np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps, dtype=np.uint64)
 
 
 def run_hashes(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sentence ends, the hash of the run that starts at each sentence, and whether it has RUN_WORDS words."""
-    ends = np.array(sentence_ends(words), dtype=np.int64)
-    if len(ends) < RUN:
-        return ends, np.zeros(0, np.int64), np.zeros(0, bool)
-    begins = np.concatenate([[0], ends[:-1]])
-    own = np.array([xxh64_intdigest(" ".join(words[a:b])) for a, b in zip(begins.tolist(), ends.tolist())], np.uint64)
-    n = len(ends) - RUN + 1
-    mixed = np.zeros(n, np.uint64)
-    for i in range(RUN):
-        mixed = (mixed ^ own[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(32)
-    return ends, mixed.view(np.int64), ends[RUN - 1:] - begins[:n] >= RUN_WORDS
+    """First word, end and hash of the run that starts at each clause, as far as the text has enough words."""
+    hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+    ends = clause_ends(words, hashes)
+    begins = np.concatenate([[0], ends[:-1]]).astype(np.int64)[:len(ends)]
+    last = np.maximum(np.arange(len(ends)) + RUN - 1, np.searchsorted(ends, begins + RUN_WORDS))
+    begins, last = begins[last < len(ends)], last[last < len(ends)]
+    # a polynomial of the words' hashes, modulo 2^64, from which what stands before a run is subtracted
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(_FACTOR, len(words)), dtype=np.uint64)])
+    value = (total[ends[last]] - total[begins]) * _powers(_INVERSE, len(words) + 1)[begins]
+    return begins, ends[last], value.view(np.int64)
 
 
 def without_runs(text: str, positions: Sequence[int], hashes: Sequence[int], min_words: int) -> str:
     """``text`` without the stretches of at least ``min_words`` words that the given runs cover."""
     spots = [m.span() for m in _WORD.finditer(text)]
-    ends, found, _ = run_hashes([text[a:b] for a, b in spots])
+    begins, ends, found = run_hashes([text[a:b] for a, b in spots])
     marked = np.zeros(len(spots) + 2, bool)
     for at, value in zip(positions, hashes):
         if at < len(found) and found[at] == value:
-            marked[(ends[at - 1] if at else 0) + 1:ends[at + RUN - 1] + 1] = True
+            marked[begins[at] + 1:ends[at] + 1] = True
     edges = np.flatnonzero(np.diff(marked.astype(np.int8)))
     kept, done = [], 0
     for begin, end in zip(edges[::2], edges[1::2]):
@@ -83,17 +93,17 @@ def without_runs(text: str, positions: Sequence[int], hashes: Sequence[int], min
 
 
 def sentence_runs(docs: DataFrame) -> DataFrame:
-    """(hash, doc_id, position) of every run of RUN consecutive sentences in ``docs(doc_id, text)``."""
+    """(hash, doc_id, position) of every run of clauses in ``docs(doc_id, text)``."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             for begin in range(0, len(f), 500):
                 part = f.iloc[begin:begin + 500]
-                rows = [(i, *run_hashes(t.split())[1:]) for i, t in enumerate(part["text"]) if t]
-                yield pd.DataFrame({
-                    "hash": np.concatenate([h[long] for _, h, long in rows] or [np.zeros(0, np.int64)]),
-                    "doc_id": part["doc_id"].iloc[[i for i, _, long in rows for _ in range(long.sum())]].array,
-                    "position": np.concatenate([np.flatnonzero(long) for _, _, long in rows] or [np.zeros(0, np.int64)])})
+                found = [run_hashes(split_words(t))[2] if t else np.zeros(0, np.int64) for t in part["text"]]
+                sizes = [len(h) for h in found]
+                yield pd.DataFrame({"hash": np.concatenate([np.zeros(0, np.int64), *found]),
+                                    "doc_id": part["doc_id"].iloc[np.repeat(np.arange(len(part)), sizes)].array,
+                                    "position": np.concatenate([np.zeros(0, np.int64), *map(np.arange, sizes)])})
 
     source = docs.select("doc_id", "text")
     id_type = source.schema["doc_id"].dataType.simpleString()

@@ -155,6 +155,25 @@ def test_repeated_passages_stay_once(spark, empty):
     assert span_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_long_passages_are_cut_wherever_they_stand(spark):
+    r = random.Random(4)
+
+    def unpunctuated(n):
+        return [str(r.randint(0, 9999)) for _ in range(n)]
+
+    def unspaced(n):
+        # random Chinese characters, made up for this test
+        return [chr(r.randint(0x4e00, 0x9fa5)) + "。" * (r.random() < .05) for _ in range(n)]
+    rows = []
+    for make, gap in ((unpunctuated, " "), (unspaced, "")):
+        for _ in range(100):
+            passage = make(51)
+            rows += [(len(rows) + i, gap.join(make(r.randint(0, 40)) + passage + make(r.randint(0, 40)))) for i in range(2)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    cut = {x.doc_id: x.removed_chars for x in span_dedup.remove_repeated_passages(table).collect()}
+    assert all((cut[i] >= 24) == (i % 2 == 1) for i in cut) and len(cut) == 400
+
+
 def test_fingerprints_add_up_and_follow_order(spark, docs):
     pair = spark.createDataFrame([("One two. Three four. Five", "Five. One two. Three four.", "Three four", "One two\nFive")],
                                  "a string, b string, part string, rest string")
