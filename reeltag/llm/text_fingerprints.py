@@ -73,11 +73,13 @@ def with_likeness(df: DataFrame, left: str, right: str, name: str) -> DataFrame:
     a, b = F.col(left), F.col(right)
     df = df.withColumn("_gap", combine(a, b, -1)).withColumn("_n", F.col("_gap")[0])
 
+    half = F.shiftright("_n", 1)
+
     def squares(total: Column, packed: Column) -> Column:
         for k in range(4):
-            # the count's difference, read as a number between -2^13 and 2^13
-            count = (F.shiftrightunsigned(packed, 15 * k) + 2**13).bitwiseAND(F.lit(2**14 - 1)) - 2**13
-            total = total + F.pow(2 * count - F.col("_n"), F.lit(2))
+            # half of the paragraphs are expected to set a bit; the count is within 2^13 of that
+            off = (F.shiftrightunsigned(packed, 15 * k) - half + 2**13).bitwiseAND(F.lit(2**14 - 1)) - 2**13
+            total = total + F.pow(2 * (off + half) - F.col("_n"), F.lit(2))
         return total
 
     unshared = F.aggregate(F.slice("_gap", 3, _WIDTH - 2), F.lit(0.0), squares) / (4 * (_WIDTH - 2))

@@ -190,6 +190,12 @@ def test_fingerprints_add_up_and_follow_order(spark, docs):
         assert 0 <= got[i].near_next <= 1 and 0 <= got[i].near_edited <= 1
 
 
+def test_likeness_of_texts_that_differ_by_many_paragraphs(spark):
+    rows = [(2, "\n".join(f"line {i:06}" for i in range(60_000))), (1, "A short text.")]
+    got = {r.doc_id: r for r in text_fingerprints.edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert abs(got[2].near_edited - 0.8) < 0.1 and got[2].near_next < 0.2
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def row(i, url, minute, revisit, etag, body=None):
         return i, url, f"2024-01-01 00:{minute:02}:00", revisit, etag, None, {"date": str(minute), "content-length": "9"}, body
