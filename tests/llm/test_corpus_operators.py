@@ -223,9 +223,14 @@ def test_benchmark_items_are_found_exactly_and_nearly(spark, empty):
 
 
 def test_quality_model_is_a_distribution_and_keeps_trusted_prose(spark, empty):
-    grams, lengths = quality_model.text_grams(["abc", None, "abd"])
-    chances = np.exp(quality_model.kneser_ney(*np.unique(grams, return_counts=True)).reshape(-1, quality_model.CLASSES))
-    assert lengths.tolist() == [3, 0, 3] and np.allclose(chances.sum(axis=1), 1, atol=1e-4)
+    grams, numbers, lengths = quality_model.text_grams(["abcab", None, "abd", "Größe"])
+    counts = spark.createDataFrame(list(zip(grams, np.bincount(numbers).tolist())), "gram string, count long")
+    table, unseen = quality_model.kneser_ney(counts)
+    rows = table.collect()
+    own, ahead = [{r.gram: r.weight for r in rows if r.ahead == which} for which in (False, True)]
+    # the last letter stands for all that the model has not seen
+    chances = [[np.exp(quality_model.log_chance(g[:-1] + c, own, ahead) + unseen) for c in "abcdGröße@"] for g in [*grams, "zzzzz", "zzzab"]]
+    assert lengths.tolist() == [5, 0, 3, 5] and np.allclose(np.sum(chances, axis=1), 1, atol=1e-4)
     rows = [(i, invented(i, 60), "aa") for i in range(80)] + [(100, "@@## QQ!! " * 20, "aa"), (101, None, None), (102, "", "aa")]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = {r.doc_id: r.accepted for r in quality_model.classify_quality(table, table.where("doc_id < 40")).collect()}
@@ -233,6 +238,17 @@ def test_quality_model_is_a_distribution_and_keeps_trusted_prose(spark, empty):
     assert quality_model.classify_quality(empty, empty).count() == 0
 
 
+def test_quality_model_tells_capitals_digits_and_letters_apart(spark):
+    def swapped(text):
+        return text.translate(str.maketrans("AE12", "EA21"))
+    r = random.Random(6)
+    texts = [" ".join(r.choices(["ABED", "E12A", "KA1", "2ET1"], k=60)) for _ in range(60)]
+    rows = [(i, t, "aa") for i, t in enumerate(texts)] + [(100 + i, swapped(t), "aa") for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {x.doc_id: x.accepted for x in quality_model.classify_quality(table, table.where("doc_id < 40")).collect()}
+    assert sum(got[i] for i in range(40, 60)) >= 15 and not any(got[i] for i in got if i >= 100)
+
+
 def test_checksum_guards_blocks():
     block = token_files.encode_block(np.arange(50, dtype=np.uint32), token_files.FrequencyTable(np.arange(50), np.ones(50)))
     damaged = block | {"words": block["words"][:-1] + bytes([block["words"][-1] ^ 1])} if block["words"] else block | {"states": b""}
