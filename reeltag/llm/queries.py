@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltag.llm import decontamination, language_id, license_scan, quality_model, sequence_packing
-from reeltag.llm import simhash_dedup, span_dedup, text_fingerprints, token_files
+from reeltag.llm import (decontamination, importance_resampling, language_id, license_scan, merkle_manifest,
+                         quality_model, quality_rules, sequence_packing, simhash_dedup, span_dedup,
+                         text_fingerprints, token_files)
 from reeltag.llm.tokenization import tokenizer_path
 from reeltag.session import work_dir
 from reeltag.sources.tables import read_table
@@ -98,3 +99,38 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels")
     return quality_model.classify_quality(read_table(spark, data_dir, "documents"),
                                           labels.where("quality = 1 AND toxic = 0"))
+
+
+def tamper_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove every document's place in a manifest of the table, after about one in seven got a wrong n_chars.
+
+    Documents form one tree per language.  The digests and proofs are those of
+    the true rows; folded_root follows from what a reader of the changed rows would see.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = [*values[:3], F.col("n_chars") + 1, values[4]]
+    picked = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    leaves = docs.select("doc_id", F.col("lang").alias("group"), merkle_manifest.record_digest(values).alias("digest"),
+                         F.when(picked, merkle_manifest.record_digest(changed)).alias("changed"))
+    proved = merkle_manifest.manifest(leaves, [F.col("doc_id"), F.col("digest")])
+    seen = F.coalesce("changed", "digest")
+    return proved.select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root",
+        F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256"),
+        merkle_manifest.fold(seen, F.col("siblings")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_like_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, preferring those whose words and word pairs resemble the benchmark's."""
+    drawn = importance_resampling.draw_like(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def documents_by_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count symbols and repeats in every document; keep those that are long and varied enough and no outliers."""
+    judged = quality_rules.judge(read_table(spark, data_dir, "documents"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & ~F.col("outlier")).alias("kept"), "distance")
