@@ -53,7 +53,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     Times are split into ranges, so an address with very many records is searched
     in many tasks; each range starts from the last response before it.
     """
-    facts = records.select("record_id", canonical_url(F.col("url")).alias("_url"), F.unix_micros(F.col("ts").cast("timestamp")).alias("_at"),
+    # a record without an address gets a key of its own, which no other shares
+    url = F.coalesce(canonical_url(F.col("url")), F.concat(F.lit(" "), F.col("record_id").cast("string")))
+    facts = records.select("record_id", url.alias("_url"), F.unix_micros(F.col("ts").cast("timestamp")).alias("_at"),
                            "is_revisit", "etag", "last_modified", "headers")
     slices = 4 * int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     response = F.when(~F.col("is_revisit") & F.col("_at").isNotNull(), F.struct(
