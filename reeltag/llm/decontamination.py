@@ -160,6 +160,8 @@ def _search(shared, least: float):
                         for start, number in zip((starts + first).tolist(), numbers.tolist()):
                             doc = int(np.searchsorted(ends, start, side="right"))
                             word = start - int(ends[doc]) + len(texts[doc])
+                            # at the end of a text, the window moves back to its full length
+                            word = max(0, min(word, len(texts[doc]) - len(index.items[number][1])))
                             window = texts[doc][word:word + len(index.items[number][1])]
                             score = similarity(shingle_weights(window), index.shingles[number])
                             if score >= least and (score, -word) > best.get((doc, number), (0.0, 0)):
