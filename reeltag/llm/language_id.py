@@ -17,6 +17,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -234,20 +236,22 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
     as they are; columns named lang_pred or score are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    labellers: list[_Labeller] = []
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if not labellers:
-            labellers.append(_Labeller(shared.value))
-        for f in frames:
-            sizes = f["text"].str.len().fillna(0).astype("int64").cumsum() // _BATCH_CHARS
-            for _, part in f.groupby(sizes.to_numpy()):
-                labels, scores = zip(*labellers[0].label(part["text"]))
-                yield part.assign(lang_pred=labels, score=scores)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labeller = _Labeller(shared.value)
+        for b in batches:
+            texts = b.column("text")
+            # only a million characters at a time become Python strings
+            sizes = pc.cumulative_sum(pc.fill_null(pc.cast(pc.utf8_length(texts), pa.int64()), 0)).to_numpy() // _BATCH_CHARS
+            cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
+            found = [x for i, j in zip(cuts, cuts[1:]) for x in labeller.label(texts.slice(i, j - i).to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [*b.columns, pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
+                [*b.schema.names, "lang_pred", "score"])
 
     kept = docs.drop("lang_pred", "score")
     schema = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in kept.schema)
-    return kept.mapInPandas(run, f"{schema}, lang_pred string, score double")
+    return kept.mapInArrow(run, f"{schema}, lang_pred string, score double")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltag.llm.tokenization import word_encoder
+from reeltag.llm.tokenization import WordEncoder
 from reeltag.session import saved
 
 SWEEPS = 20
@@ -35,7 +35,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int =
     id_type = source.schema["doc_id"].dataType.simpleString()
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = word_encoder(tokenizer)
+        encoder = WordEncoder(tokenizer)
         for f in (frame.iloc[i:i + 500] for frame in frames for i in range(0, len(frame), 500)):
             rows = []
             for doc_id, ids in zip(f["doc_id"], encoder.encode(f["text"])):

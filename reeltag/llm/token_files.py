@@ -13,7 +13,6 @@ in ascending order of document.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltag.llm.tokenization import word_encoder
+from reeltag.llm.tokenization import WordEncoder
 from reeltag.session import saved
 
 BLOCK_TOKENS = 1 << 18
@@ -36,19 +35,19 @@ _BLOCK = "part long, block long, first_token long, doc_ids array<{}>, doc_tokens
 
 
 class FrequencyTable:
-    """Frequencies scaled to a sum of 2**SCALE_BITS; every id that occurs keeps at least 1."""
+    """Frequencies scaled to a sum of 2**SCALE_BITS; every id that occurs keeps at least 1.  Without ids, all is empty."""
 
     def __init__(self, ids: np.ndarray, counts: np.ndarray):
         order = np.argsort(ids)
         self.ids, counts = ids[order].astype(np.uint32), counts[order].astype(float)
         scaled = np.maximum(1, np.floor(counts / counts.sum() * (1 << SCALE_BITS))).astype(np.int64)
-        while gap := (1 << SCALE_BITS) - int(scaled.sum()):
+        while len(scaled) and (gap := (1 << SCALE_BITS) - int(scaled.sum())):
             largest = np.argsort(-scaled, kind="stable")[:abs(gap)]
             scaled[largest] += np.where(scaled[largest] + np.sign(gap) > 0, np.sign(gap), 0)
         self.frequency = scaled.astype(np.uint64)
         self.start = (np.cumsum(scaled) - scaled).astype(np.uint64)
         self.symbol = np.repeat(np.arange(len(scaled), dtype=np.uint32), scaled)
-        self.position = np.zeros(int(self.ids.max()) + 1, dtype=np.uint32)
+        self.position = np.zeros(int(self.ids.max(initial=0)) + 1, dtype=np.uint32)
         self.position[self.ids] = np.arange(len(scaled))
 
 
@@ -118,7 +117,7 @@ def token_blocks(docs: DataFrame, tokenizer: str, end_id: int = 2) -> DataFrame:
     ordered = source.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = word_encoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = WordEncoder(tokenizer), TaskContext.get().partitionId()
         block = first = size = 0
         names: list = []
         texts: list[np.ndarray] = []
@@ -185,7 +184,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
                 yield row.assign(**{k: [v] for k, v in coded.items()}, checksum=[block_checksum(coded)])
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in blocks.drop("ids").schema)
-    (blocks.mapInPandas(run, schema + ", words binary, states binary, places binary, checksum long")
+    # one file for each range of ids, in their order
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = blocks.repartitionById(parts, F.col("part").cast("int")).sortWithinPartitions("block")
+    (ordered.mapInPandas(run, schema + ", words binary, states binary, places binary, checksum long")
      .write.option("compression", "none").parquet(f"{folder}/blocks"))
 
 
@@ -205,11 +207,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frequencies, before = shared.value
+        table = _table(frequencies)
         for f in frames:
             for block in f.to_dict("records"):
                 if block_checksum(block) != block["checksum"]:
                     raise ValueError(f"block {block['block']} of part {block['part']} is damaged")
-                ids = decode_block(block, _table(frequencies)).astype("<u4")
+                ids = decode_block(block, table).astype("<u4")
                 ends = np.cumsum(block["doc_tokens"])
                 begins = ends - block["doc_tokens"]
                 yield pd.DataFrame({"doc_id": block["doc_ids"],
@@ -226,6 +229,5 @@ def _frequencies(spark: SparkSession, folder: str) -> tuple[bytes, bytes]:
     return rows["id"].to_numpy(np.int64).tobytes(), rows["count"].to_numpy(np.int64).tobytes()
 
 
-@cache
 def _table(frequencies: tuple[bytes, bytes]) -> FrequencyTable:
     return FrequencyTable(*(np.frombuffer(x, np.int64) for x in frequencies))

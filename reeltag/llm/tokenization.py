@@ -6,7 +6,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterator, Sequence
-from functools import cache
 from itertools import chain, islice
 
 import numpy as np
@@ -102,9 +101,3 @@ class WordEncoder:
         for words in texts:
             yield flat[done[word]:done[word + len(words)]]
             word += len(words)
-
-
-@cache
-def word_encoder(path: str) -> WordEncoder:
-    """The encoder of this Python process, whose word memory later batches and tasks reuse."""
-    return WordEncoder(path)
