@@ -3,6 +3,10 @@
 import math
 import random
 
+import numpy as np
+import pytest
+
+from reeltag.operators import refresh, top_products
 from reeltag.operators import recommend as rec
 
 
@@ -31,7 +35,7 @@ def test_als_factors_predictions_and_recommendations(spark):
     for r in scored[:50]:
         assert math.isclose(r.prediction, sum(a * b for a, b in zip(uf[r.user_id], vf[r.item_id])),
                             rel_tol=1e-5)
-    recs = rec.recommend(fact, 5).collect()
+    recs = rec.recommend(fact.user_factors, fact.item_factors, 5).collect()
     by_user = {}
     for r in recs:
         by_user.setdefault(r.user_id, []).append(r)
@@ -55,7 +59,7 @@ def test_ties_go_to_the_smallest_items_and_users_can_be_chosen(spark):
     vf = {r.id: r.features for r in fact.item_factors.collect()}
     chosen = spark.createDataFrame([(3_000_000_000 + a,) for a in (1, 2, 5, 8)] + [(7,)], "user_id BIGINT")
     got = {}
-    for r in sorted(rec.recommend(fact, 5, chosen).collect(), key=lambda r: r.rank):
+    for r in sorted(rec.recommend(fact.user_factors, fact.item_factors, 5, chosen).collect(), key=lambda r: r.rank):
         got.setdefault(r.user_id - 3_000_000_000, []).append(r.item_id)
     assert sorted(got) == [1, 2, 5, 8]
     for user, found in got.items():
@@ -70,3 +74,57 @@ def test_average_precision_definition(spark):
     got = {r.user_id: (r.ap, r.mean_ap) for r in rec.average_precision(recs, actual, 3).collect()}
     assert math.isclose(got[1][0], (1 + 2 / 3) / 2) and got[2][0] == 1.0
     assert math.isclose(got[1][1], ((1 + 2 / 3) / 2 + 1) / 2)
+
+
+def vectors(spark, n, size, seed, first=0):
+    """Made-up vectors of very different lengths; every fourth copies the one before, and one is zero."""
+    r = np.random.default_rng(seed)
+    v = (r.normal(size=(n, size)) * r.pareto(2, size=(n, 1))).astype(np.float32)
+    v[3::4] = v[2::4][:len(v[3::4])]
+    v[n // 2] = 0
+    ids = first + np.arange(n) * 7
+    return ids, v.astype(float), spark.createDataFrame([(int(i), [float(x) for x in f]) for i, f in zip(ids, v)], "id long, features array<float>")
+
+
+@pytest.mark.parametrize("block", [1024, 16])
+def test_top_products_match_full_scoring(spark, monkeypatch, block):
+    monkeypatch.setattr(top_products, "ITEMS_PER_BLOCK", block)
+    users, u, user_table = vectors(spark, 150, 6, 1)
+    items, v, item_table = vectors(spark, 400, 6, 2)
+    got = {(r.query_id, r.rank): (r.item_id, r.score) for r in top_products.top_products(user_table, item_table, 7).collect()}
+    assert len(got) == 150 * 7
+    for user, x in zip(users, u):
+        scores = (x * v).sum(axis=1)
+        for rank, i in enumerate(sorted(range(400), key=lambda i: (-scores[i], items[i]))[:7], 1):
+            item, score = got[user, rank]
+            assert item == items[i] and math.isclose(score, scores[i], abs_tol=1e-9)
+    assert top_products.top_products(user_table, item_table.where("false"), 7).count() == 0
+
+
+def test_similar_items_of_every_item(spark):
+    items, v, table = vectors(spark, 300, 5, 3)
+    got = {(r.item_id, r["rank"]): (r.similar_item_id, r.similarity) for r in rec.similar_items(table, 6).collect()}
+    length = np.linalg.norm(v, axis=1)
+    cosines = v @ v.T / np.maximum(np.outer(length, length), 1e-300)
+    assert len(got) == 299 * 6 and not any(item == items[150] for item, _ in got)
+    for i in np.flatnonzero(length):
+        assert got[items[i], 1] == (items[i], 1.0)
+        found = [got[items[i], rank] for rank in range(2, 7)]
+        assert len({item for item, _ in found} - {items[i]}) == 5
+        assert all(abs(cosines[i, item // 7] - s) < 1e-5 for item, s in found)
+        best = np.sort(np.delete(cosines[i], [i, 150]))[::-1][:5]
+        assert np.allclose(best, [s for _, s in found], atol=1e-6)
+
+
+def test_refreshed_users_solve_their_regression(spark, monkeypatch):
+    monkeypatch.setattr(refresh, "RATINGS_PER_PART", 40)  # shares the users with many ratings between tasks
+    items, v, table = vectors(spark, 200, 4, 4)
+    r = random.Random(6)
+    rows = [(user, int(items[i]), float(r.randint(1, 5))) for user in range(30) for i in r.sample(range(200), 1 + user * 6)]
+    ratings = spark.createDataFrame(rows + [(99, 12345, 3.0)], "user_id long, item_id long, rating double")
+    got = {x.id: np.array(x.features) for x in refresh.solve_users(ratings, table, 4, 0.01).collect()}
+    assert sorted(got) == list(range(30))
+    for user, u in got.items():
+        own = [(v[i // 7], rating) for who, i, rating in rows if who == user]
+        matrix = sum(np.outer(x, x) for x, _ in own) + 0.01 * len(own) * np.eye(4)
+        assert np.allclose(u, np.linalg.solve(matrix, sum(x * rating for x, rating in own)), rtol=1e-4, atol=1e-4)
