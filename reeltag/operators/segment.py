@@ -5,11 +5,11 @@ the "keep other" mode, maximal runs of other non-white-space characters.  Each
 Han run is split from its start by forward maximum matching: at each position
 the longest lexicon word starting there is taken, else the single character.
 
-The dictionary lookups are a join.  Every Han run emits its candidate
-substrings (each start position with every length from 2 up to the longest
-lexicon word), which are joined with the lexicon.  The
-matches of each run are gathered, sorted and walked left to right in a
-JVM-side ``aggregate``.  The input is hash-partitioned on its key once, so the
+The dictionary lookups are a join.  The lexicon is grouped by the first two
+characters of its words, and every position of a Han run looks up one key: the
+two characters that stand there.  The longest word of the group that the text
+goes on with is the position's match.  The matches of each run are gathered,
+sorted and walked left to right in a JVM-side ``aggregate``.  The input is hash-partitioned on its key once, so the
 per-run and per-text regrouping and the final join back to the text reuse
 that partitioning instead of shuffling again.
 """
@@ -37,6 +37,12 @@ def lexicon_words(lexicon: DataFrame, word_col: str = "word") -> DataFrame:
             .where(F.col("word").rlike(HAN_WORD_RE)))
 
 
+def single_characters(lexicon: DataFrame, word_col: str = "word") -> str:
+    """The lexicon words of one Han character, in one string; there are no more than such characters."""
+    singles = lexicon.select(F.col(word_col).alias("word")).where(F.col("word").rlike(f"^[{HAN_CHARS}]$"))
+    return "".join(r["word"] for r in singles.distinct().collect())
+
+
 def _walk_expr(run: str, matches: str) -> Column:
     # Forward maximum matching over the run's matches sorted by start position
     # ascending and length descending (stored negated in ``nl``): the first
@@ -56,29 +62,20 @@ def _walk_expr(run: str, matches: str) -> Column:
         f"named_struct('nxt', 0, 'toks', {_EMPTY_STR_ARRAY}), {step}, {finish})")
 
 
-def segment(df: DataFrame, keys: Sequence[str], text_col: str, lexicon: DataFrame,
-            out_col: str = "tokens", keep_other: bool = False,
-            num_partitions: int | None = None) -> DataFrame:
-    """Replace ``text_col`` by ``out_col`` (array of words in text order) on every row.
+def segment_runs(df: DataFrame, keys: Sequence[str], text_col: str, lexicon: DataFrame,
+                 keep_other: bool = False, num_partitions: int | None = None) -> DataFrame:
+    """(``keys``, run_no, doc, tokens): the words of every run of ``text_col``, in their order.
 
-    ``keys`` must identify rows; the other columns are carried along.  NULL or
-    Han-free text gives an empty list.  With ``keep_other`` every run of
-    non-Han, non-white-space characters is kept as one token; otherwise such
-    characters only separate runs.
-
-    One generator pass emits, per text, a marker row (carrying the other
-    columns), a marker per run (carrying the run) and the run's candidate
-    substrings.  Candidates are joined with the lexicon; the rows are then
-    hash-partitioned on the key once, and both regroupings (per run, then per
-    text) reuse that partitioning.
+    ``keys`` must identify rows.  Each text also has a row with run_no -1, no
+    tokens and the other columns in the struct ``doc``, which is null elsewhere.
+    The result is hash-partitioned on ``keys``.
     """
     keys = list(keys)
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # a word listed twice only repeats a match, which the walk skips; without a
-    # distinct, Spark knows the table's size and broadcasts it if it is small
-    words = lexicon_words(lexicon).withColumn("_hit", F.lit(True))
-    max_len = words.agg(F.max(F.char_length("word"))).first()[0] or 1
+    words = lexicon_words(lexicon)
+    longest = words.agg(F.max(F.char_length("word"))).first()[0] or 2
+    by_start = words.groupBy(F.substring("word", 1, 2).alias("start")).agg(F.collect_set("word").alias("words"))
 
     carried = [c for c in df.columns if c not in keys and c != text_col]
     doc = F.struct(*carried) if carried else F.struct(F.lit(True).alias("_row"))
@@ -86,26 +83,21 @@ def segment(df: DataFrame, keys: Sequence[str], text_col: str, lexicon: DataFram
                     F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     doc_type = src.schema["_doc"].dataType.simpleString()
     pattern = (ALL_RUN_RE if keep_other else HAN_RUN_RE).replace("\\", "\\\\")
-    elem = ("named_struct('run_no', {i}, 'run', {r}, 'p', {p}, 'l', {l}, 'word', {w}, "
-            "'doc', {d})")
-    null_doc = f"CAST(NULL AS {doc_type})"
-    doc_marker = elem.format(i="-1", r="CAST(NULL AS STRING)", p="-1", l="0",
-                             w="CAST(NULL AS STRING)", d="_doc")
-    run_marker = elem.format(i="i", r="r", p="-1", l="0", w="CAST(NULL AS STRING)",
-                             d=null_doc)
-    cand = elem.format(i="i", r="CAST(NULL AS STRING)", p="c.p", l="c.l",
-                       w="substr(r, c.p + 1, c.l)", d=null_doc)
-    candidates = (f"CASE WHEN {max_len} >= 2 AND r RLIKE '{HAN_WORD_RE}' THEN "
-                  f"transform(flatten(transform(sequence(0, char_length(r) - 2), p -> "
-                  f"transform(sequence(2, least({max_len}, char_length(r) - p)), "
-                  f"l -> named_struct('p', p, 'l', l)))), c -> {cand}) "
-                  f"ELSE array() END")
+    elem = "named_struct('run_no', {i}, 'run', {r}, 'p', {p}, 'ahead', {a}, 'doc', {d})"
+    null_doc, null_text = f"CAST(NULL AS {doc_type})", "CAST(NULL AS STRING)"
+    doc_marker = elem.format(i="-1", r=null_text, p="-1", a=null_text, d="_doc")
+    run_marker = elem.format(i="i", r="r", p="-1", a=null_text, d=null_doc)
+    position = elem.format(i="i", r=null_text, p="p", a=f"substr(r, p + 1, {longest})", d=null_doc)
+    positions = (f"CASE WHEN r RLIKE '{HAN_WORD_RE}' THEN "
+                 f"transform(sequence(0, char_length(r) - 2), p -> {position}) ELSE array() END")
     elements = (f"concat(array({doc_marker}), flatten(transform("
                 f"regexp_extract_all(_text, '{pattern}', 0), (r, i) -> "
-                f"concat(array({run_marker}), {candidates}))))")
-    rows = src.select(*keys, F.inline(F.expr(elements)))
-    looked_up = rows.join(words, "word", "left").where(
-        (F.col("p") < 0) | F.col("_hit").isNotNull())
+                f"concat(array({run_marker}), {positions}))))")
+    rows = src.select(*keys, F.inline(F.expr(elements))).withColumn("start", F.substring("ahead", 1, 2))
+    fitting = F.array_max(F.transform(F.filter("words", lambda w: F.col("ahead").startswith(w)), F.char_length))
+    looked_up = (rows.join(by_start, "start", "left").withColumn("l", fitting)
+                 .where((F.col("p") < 0) | F.col("l").isNotNull())
+                 .select(*keys, "run_no", "run", "doc", "p", "l"))
 
     per_run = (looked_up.repartition(n, *keys)
                .groupBy(*keys, "run_no")
@@ -117,12 +109,47 @@ def segment(df: DataFrame, keys: Sequence[str], text_col: str, lexicon: DataFram
     toks = (F.when(F.col("run_no") < 0, F.expr(_EMPTY_STR_ARRAY))
             .when(F.col("run").rlike(HAN_WORD_RE), _walk_expr("run", "m"))
             .otherwise(F.array("run")))
-    per_doc = (per_run.select(*keys, "run_no", "doc", toks.alias("toks"))
+    return per_run.select(*keys, "run_no", "doc", toks.alias("tokens"))
+
+
+def segment(df: DataFrame, keys: Sequence[str], text_col: str, lexicon: DataFrame,
+            out_col: str = "tokens", keep_other: bool = False,
+            num_partitions: int | None = None) -> DataFrame:
+    """Replace ``text_col`` by ``out_col`` (array of words in text order) on every row.
+
+    ``keys`` must identify rows; the other columns are carried along.  NULL or
+    Han-free text gives an empty list.  With ``keep_other`` every run of
+    non-Han, non-white-space characters is kept as one token; otherwise such
+    characters only separate runs.
+
+    One generator pass emits, per text, a marker row (carrying the other
+    columns), a marker per run (carrying the run) and a row per position.  Those
+    with a match are hash-partitioned on the key once, and both regroupings (per
+    run, then per text) reuse that partitioning.
+    """
+    keys = list(keys)
+    carried = [c for c in df.columns if c not in keys and c != text_col]
+    per_doc = (segment_runs(df, keys, text_col, lexicon, keep_other, num_partitions)
                .groupBy(*keys)
                .agg(F.max("doc").alias("_doc"),
-                    F.array_sort(F.collect_list(F.struct("run_no", "toks"))).alias("r")))
+                    F.array_sort(F.collect_list(F.struct("run_no", "tokens"))).alias("r")))
     return per_doc.select(*keys, *[F.col(f"_doc.{c}").alias(c) for c in carried],
-                          F.flatten(F.col("r.toks")).alias(out_col))
+                          F.flatten(F.col("r.tokens")).alias(out_col))
+
+
+def unknown_stretches(df: DataFrame, keys: Sequence[str], text_col: str, lexicon: DataFrame) -> DataFrame:
+    """(``keys``, word): every longest stretch of two or more characters that are no lexicon words.
+
+    A stretch lies within one Han run and between the words that the
+    segmentation finds there.  Repeated stretches give repeated rows.
+    """
+    keys = list(keys)
+    known = single_characters(lexicon)
+    apart = F.transform("tokens", lambda t: F.when(F.char_length(t) > 1, " ").otherwise(t))
+    left = F.translate(F.array_join(apart, ""), known, " " * len(known))
+    runs = segment_runs(df.select(*keys, text_col), keys, text_col, lexicon)
+    return (runs.select(*keys, F.explode(F.split(left, " +")).alias("word"))
+            .where(F.char_length("word") > 1))
 
 
 def remove_stopwords(df: DataFrame, tokens_col: str, stopwords: DataFrame,
@@ -131,14 +158,18 @@ def remove_stopwords(df: DataFrame, tokens_col: str, stopwords: DataFrame,
 
     One trailing carriage return of a stop word is ignored.  ``keys`` must
     identify rows.  The tokens are anti-joined with the stop list, which Spark
-    broadcasts if the table is small, and regrouped by ``keys``.
+    broadcasts if the table is small, and regrouped by ``keys``.  A row before
+    each text's tokens carries the other columns and keeps texts without tokens.
     """
     keys = list(keys)
+    carried = [c for c in df.columns if c not in keys and c != tokens_col]
+    doc = F.struct(*carried) if carried else F.struct(F.lit(True).alias("_row"))
     words = stopwords.select(strip_line_end("word").alias("word"))
-    kept = (df.select(*keys, F.posexplode(tokens_col).alias("pos", "word"))
+    tokens = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(tokens_col, F.expr(_EMPTY_STR_ARRAY)))
+    kept = (df.select(*keys, doc.alias("doc"), F.posexplode(tokens).alias("pos", "word"))
+            .select(*keys, F.when(F.col("pos") == 0, F.col("doc")).alias("doc"), "pos", "word")
             .join(words, "word", "left_anti").groupBy(*keys)
-            .agg(F.array_sort(F.collect_list(F.struct("pos", "word"))).alias("_kept"))
-            .select(*[F.col(k).alias(f"_key_{k}") for k in keys], F.col("_kept.word").alias("_kept")))
-    same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
-    tokens = F.coalesce("_kept", F.expr(_EMPTY_STR_ARRAY)).alias(tokens_col)
-    return df.join(kept, same, "left").select(*[tokens if c == tokens_col else c for c in df.columns])
+            .agg(F.max("doc").alias("doc"), F.array_sort(F.collect_list(
+                F.when(F.col("pos") > 0, F.struct("pos", "word")))).alias("kept")))
+    return kept.select(*[F.col("kept.word").alias(c) if c == tokens_col else F.col(c) if c in keys
+                         else F.col(f"doc.{c}").alias(c) for c in df.columns])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reeltag.operators import classify
 from reeltag.operators.labels import label_by_url
-from reeltag.operators.segment import remove_stopwords, segment
+from reeltag.operators.segment import remove_stopwords, segment, unknown_stretches
 from reeltag.sources.corpus import parse_prediction_lines
 from reeltag.sources.news import extract_articles, split_valid_utf8
 
@@ -64,9 +64,33 @@ def test_segment_matches_forward_maximum_matching(spark, keep_other):
             assert "".join(got[k]) == "".join(HAN.findall(text))
 
 
+def test_one_row_per_position_and_one_segmentation(spark):
+    docs = spark.createDataFrame(TEXTS, "k INT, text STRING")
+    lex = spark.createDataFrame([(w,) for w in LEXICON], "word STRING")
+    stops = spark.createDataFrame([("的",)], "word STRING")
+    plan = remove_stopwords(segment(docs, ["k"], "text", lex), "tokens", stops, ["k"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate inline") == 1 and plan.count("Generate posexplode") == 1
+
+
+def test_unknown_stretches_match_a_plain_program(spark):
+    docs = spark.createDataFrame(TEXTS + [(9, "甲乙汽车丙的丁戊己，庚辛 壬"), (10, "甲乙x甲乙")], "k INT, text STRING")
+    lex = spark.createDataFrame([(w,) for w in LEXICON], "word STRING")
+    want = []
+    for k, text in docs.collect():
+        for run in HAN.findall(text or ""):
+            marked = "".join(" " if t in LEXICON else t for t in fmm(run, set(LEXICON)))
+            want += [(k, w) for w in marked.split() if len(w) > 1]
+    got = unknown_stretches(docs, ["k"], "text", lex).collect()
+    assert sorted(map(tuple, got)) == sorted(want) and (9, "丁戊己") in want and want.count((10, "甲乙")) == 2
+    assert not any(w in stretch for _, stretch in want for w in LEXICON)
+
+
 def test_remove_stopwords_keeps_order_and_repeats(spark):
     df = spark.createDataFrame([(1, ["的", "汽车", "的", "市场", "汽车"]), (2, [])],
                                "k INT, tokens ARRAY<STRING>")
+    carried = df.withColumn("other", F.col("k") + 1)
+    empty = spark.createDataFrame([], "word STRING")
+    assert sorted(remove_stopwords(carried, "tokens", empty, ["k"]).collect()) == sorted(carried.collect())
     stops = spark.createDataFrame([("的\r",), ("的",), ("",), ("市场 ",)], "word STRING")
     got = {r.k: r.tokens for r in remove_stopwords(df, "tokens", stops, ["k"]).collect()}
     assert got == {1: ["汽车", "市场", "汽车"], 2: []}
