@@ -161,30 +161,26 @@ def naive_bayes_predict(weights: DataFrame, docs: DataFrame, priors: DataFrame,
     score(c) = prior(c) + sum_b w_b theta(c, b)
              = prior(c) + (ln a - log_denom(c)) W + sum_b w_b (ln(x(c,b) + a) - ln a),
     where W is the row's total weight.  The last sum only involves buckets
-    that category c has seen, so the join is against the sparse term sums
-    rather than the dense model.  Ties go to the smallest id.
+    that category c has seen.  The model becomes one row per bucket with a number
+    for each category.  It is bounded by the hash buckets and the categories, so
+    it is broadcast, and a bucket that most rows have needs no shuffle; each row's
+    sums start where the row is.  Ties go to the smallest id.
     """
     keys = list(keys)
-    log_seen = sums.select(label_col, "bucket",
-                           (F.ln(F.col("x") + smoothing) - F.log(F.lit(smoothing)))
-                           .alias("lx")).where(F.col("lx") != 0)
-    seen = (weights.join(log_seen, "bucket")
-            .groupBy(*keys, label_col).agg(F.sum(F.col("weight") * F.col("lx")).alias("seen")))
-    totals = weights.groupBy(*keys).agg(F.sum("weight").alias("w"))
-    classes = priors.agg(F.collect_list(F.struct(label_col, "prior", "log_denom"))).scalar()
-    base = (docs.select(*keys).join(totals, keys, "left")
-            .select(*keys, F.coalesce(F.col("w"), F.lit(0.0)).alias("w"),
-                    F.explode(classes).alias("c"))
-            .select(*keys, F.col(f"c.{label_col}").alias(label_col),
-                    (F.col("c.prior") + (F.log(F.lit(smoothing)) - F.col("c.log_denom"))
-                     * F.col("w")).alias("base")))
-    scored = (base.join(seen, [*keys, label_col], "left")
-              .select(*keys, label_col,
-                      (F.col("base") + F.coalesce(F.col("seen"), F.lit(0.0))).alias("score")))
-    best = scored.groupBy(*keys).agg(
-        F.max(F.struct(F.col("score"), (-F.col(label_col)).alias("neg"))).alias("b"))
-    return best.select(*keys, (-F.col("b.neg")).cast("int").alias("predicted"),
-                       F.col("b.score").alias("best_score"))
+    classes = priors.select(label_col, "prior", "log_denom").orderBy(label_col).collect()
+    gain = F.ln(F.col("x") + smoothing) - F.log(F.lit(smoothing))
+    by_bucket = sums.groupBy("bucket").agg(F.array(*[
+        F.sum(F.when(F.col(label_col) == c[label_col], gain).otherwise(0.0)) for c in classes]).alias("gains"))
+    totals = (weights.join(F.broadcast(by_bucket), "bucket", "left").groupBy(*keys)
+              .agg(F.sum("weight").alias("w"), F.array(*[
+                  F.sum(F.col("weight") * F.coalesce(F.col("gains")[i], F.lit(0.0))) for i in range(len(classes))]).alias("seen")))
+    found = docs.select(*keys).join(totals, keys, "left")
+    scores = [F.struct((F.lit(c["prior"]) + (F.log(F.lit(smoothing)) - c["log_denom"]) * F.coalesce("w", F.lit(0.0))
+                        + F.coalesce(F.col("seen")[i], F.lit(0.0))).alias("score"), F.lit(-c[label_col]).alias("neg"))
+              for i, c in enumerate(classes)]
+    best = F.array_max(F.array(*scores)) if scores else F.lit(None).cast("struct<score:double,neg:int>")
+    return found.withColumn("b", best).select(*keys, (-F.col("b.neg")).cast("int").alias("predicted"),
+                                              F.col("b.score").alias("best_score"))
 
 
 def text_classifier(num_features: int = NUM_FEATURES, smoothing: float = SMOOTHING,

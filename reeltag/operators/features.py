@@ -129,6 +129,30 @@ def train_test_split(df: DataFrame, keys: Sequence[str], train_share: float = 0.
                          .otherwise("test"))
 
 
+def ranks_within(df: DataFrame, group: str, order: Sequence[Column], rank_name: str = "rank",
+                 num_partitions: int | None = None) -> DataFrame:
+    """Add the 1-based position of each row among those with its ``group``, in a total ``order``.
+
+    Rows are range-partitioned on group and order, so a group that is large is
+    numbered by many tasks.  What lies before a task's part of a group comes from
+    a table with a row for each group and partition that meet.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(group), *order]
+    mid = F.monotonically_increasing_id()
+    tagged = _fixed(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                    .withColumn("_part", F.shiftright(mid, _POS_BITS))
+                    .withColumn("_pos", mid.bitwiseAND((1 << _POS_BITS) - 1)))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = (tagged.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_first"))
+            .select(F.col(group).alias("_group"), F.col("_part").alias("_in"),
+                    (F.coalesce(F.sum("_size").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift")))
+    same = (F.col("_part") == F.col("_in")) & F.col(group).eqNullSafe(F.col("_group"))
+    return (tagged.join(runs, same).withColumn(rank_name, F.col("_pos") + F.col("_shift"))
+            .drop("_part", "_pos", "_in", "_group", "_shift"))
+
+
 def global_rank(df: DataFrame, order: Sequence[Column], rank_name: str = "rank",
                 num_partitions: int | None = None) -> DataFrame:
     """Add the 1-based position of each row in a total ``order``.

@@ -11,15 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def label_by_url(articles: DataFrame, rules: DataFrame, url_col: str = "url",
-                 out_col: str = "category_id") -> DataFrame:
-    """Add the first matching rule's category; drop URL-less and unmatched rows.
+def category_by_url(articles: DataFrame, rules: DataFrame, url_col: str = "url",
+                    out_col: str = "category_id") -> DataFrame:
+    """Add the first matching rule's category; it is NULL for URL-less and unmatched rows.
 
     The rules become one sorted array, read once as a scalar subquery, and each
     row takes the first rule whose pattern its URL contains.
     """
     ordered = rules.agg(F.array_sort(F.collect_list(F.struct("priority", "pattern", "category_id")))).scalar()
     matching = F.filter("_rules", lambda r: F.col(url_col).contains(r["pattern"]))
-    return (articles.where(F.col(url_col).isNotNull()).withColumn("_rules", ordered)
-            .withColumn(out_col, F.get(matching, F.lit(0))["category_id"].cast("int")).drop("_rules")
-            .where(F.col(out_col).isNotNull()))
+    return (articles.withColumn("_rules", ordered)
+            .withColumn(out_col, F.get(matching, F.lit(0))["category_id"].cast("int")).drop("_rules"))
+
+
+def label_by_url(articles: DataFrame, rules: DataFrame, url_col: str = "url",
+                 out_col: str = "category_id") -> DataFrame:
+    """Articles with the category of the first matching rule; URL-less and unmatched rows are dropped."""
+    return category_by_url(articles, rules, url_col, out_col).where(F.col(out_col).isNotNull())

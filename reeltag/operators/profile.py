@@ -130,3 +130,23 @@ def profile_counts(df: DataFrame, col: str) -> DataFrame:
     total = counts.select(F.sum("n")).scalar()
     distinct = counts.select(F.count(col)).scalar()
     return counts.select(col, "n", total.alias("total_rows"), distinct.alias("n_distinct"))
+
+
+def quantiles_by_group(values: DataFrame, group: str, col: str, shares: Sequence[float]) -> DataFrame:
+    """(``group``, quantiles): exact quantiles of ``col`` per group, interpolated linearly between neighbours.
+
+    Rows are first counted per value, and running totals of the counts say which
+    value stands at a position.  So a task holds a row per different value of a
+    group, not per row.  NULL values are left out; NULL is a group of its own.
+    """
+    counts = (values.where(F.col(col).isNotNull()).groupBy(group, F.col(col).cast("double").alias("_x"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    in_group = Window.partitionBy(group)
+    upto = F.sum("_n").over(in_group.orderBy("_x").rowsBetween(Window.unboundedPreceding, 0))
+    placed = counts.select(group, "_x", upto.alias("_upto"), F.sum("_n").over(in_group).alias("_m"))
+    found = []
+    for share in shares:
+        position = share * (F.col("_m") - 1)
+        below, above = (F.min(F.when(F.col("_upto") > f(position), F.col("_x"))) for f in (F.floor, F.ceil))
+        found.append(below + (above - below) * F.max(position - F.floor(position)))
+    return placed.groupBy(group).agg(F.array(*found).alias("quantiles"))

@@ -13,14 +13,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltag.operators import classify
-from reeltag.operators.features import train_test_split
-from reeltag.operators.labels import label_by_url
-from reeltag.operators.segment import remove_stopwords, segment
-from reeltag.session import work_dir
+from reeltag.operators.features import ranks_within, train_test_split
+from reeltag.operators.labels import category_by_url, label_by_url
+from reeltag.operators.segment import remove_stopwords, segment, unknown_stretches
+from reeltag.session import saved, work_dir
 from reeltag.sources import corpus as corpus_io
 from reeltag.sources.news import extract_articles, split_valid_utf8
 from reeltag.sources.tables import read_table
@@ -130,7 +130,7 @@ def build_uncleaned_corpus(spark: SparkSession, data_dir: str,
     """Labelled, segmented records with every token kept, written per category."""
     out = out_dir or work_dir(spark, "build_uncleaned_corpus")
     inputs = corpus_inputs(spark, data_dir)
-    rows = corpus(inputs, clean=False)
+    rows = saved(corpus(inputs, clean=False), "uncleaned_corpus")
     corpus_io.write_labeled_corpus(rows, out + "/corpus")
     return rows.select("category_id", "tokens", F.array_join("tokens", " ").alias("text"))
 
@@ -158,6 +158,25 @@ def corpus_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct")))
 
 
+def corpus_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every token of each category's corpus, ranked by how often it occurs, with the articles that use it."""
+    rows = corpus(corpus_inputs(spark, data_dir))
+    per_article = (rows.select(*ARTICLE_KEY, "category_id", F.explode("tokens").alias("token"))
+                   .groupBy(*ARTICLE_KEY, "category_id", "token").agg(F.count(F.lit(1)).alias("n")))
+    counts = per_article.groupBy("category_id", "token").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_articles"))
+    ranked = ranks_within(counts, "category_id", [F.desc("n"), F.col("token")])
+    return ranked.select("category_id", "token", "n", "n_articles", F.col("rank").cast("int").alias("rank"))
+
+
+def new_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of characters in the news that the lexicon does not know, with how often and where they occur."""
+    inputs = corpus_inputs(spark, data_dir)
+    articles, _ = articles_and_skipped(inputs.files)
+    found = unknown_stretches(articles, ARTICLE_KEY, "content", inputs.lexicon)
+    per_article = found.groupBy(*ARTICLE_KEY, "word").agg(F.count(F.lit(1)).alias("n"))
+    return per_article.groupBy("word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_articles"))
+
+
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashed term counts (500,000 buckets) of every cleaned corpus article."""
     rows = corpus(corpus_inputs(spark, data_dir))
@@ -246,3 +265,77 @@ def train_text_classifier(spark: SparkSession, data_dir: str,
     rows = corpus(corpus_inputs(spark, data_dir)).checkpoint()
     model, split = train_classifier(rows, out + "/model")
     return classifier_report(model, split)
+
+
+def category_confusion_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Test articles by their own and their predicted category, for every pair of categories.
+
+    The classifier has seen the training part only.
+    """
+    out = out_dir or work_dir(spark, "category_confusion_matrix")
+    rows = corpus(corpus_inputs(spark, data_dir)).checkpoint()
+    model, split = train_classifier(rows, out + "/model")
+    test = split.where(F.col("part") == "test")
+    counts = (test.join(model.predict(test, ARTICLE_KEY), ARTICLE_KEY)
+              .groupBy(F.col("category_id").alias("label"), "predicted").agg(F.count(F.lit(1)).alias("n")))
+    names = read_table(spark, data_dir, "news_categories", ["category_id"])
+    every = names.agg(F.sort_array(F.collect_set("category_id"))).scalar()
+    pairs = (names.select(F.col("category_id").alias("label"), F.explode(every).alias("predicted"))
+             .join(counts, ["label", "predicted"], "left").withColumn("n", F.coalesce("n", F.lit(0))))
+    per_label = counts.groupBy("label").agg(F.sum("n").alias("n_label"))
+    return pairs.join(per_label, "label", "left").select("label", "predicted", "n", (F.col("n") / F.col("n_label")).alias("share"))
+
+
+def categories_of_texts(spark: SparkSession, data_dir: str, texts: DataFrame, model_dir: str) -> DataFrame:
+    """(digest, category_id) for every different ``text``, by a classifier of the whole labelled corpus.
+
+    ``digest`` is the text's SHA-256, empty for NULL.  A text without tokens
+    gets the commonest category.
+    """
+    inputs = corpus_inputs(spark, data_dir)
+    model = classify.NaiveBayesTextModel.fit(corpus(inputs).checkpoint(), ARTICLE_KEY)
+    model.save(model_dir)
+    model = classify.NaiveBayesTextModel.load(spark, model_dir)
+    distinct = texts.select(text_digest("text").alias("digest"), "text").groupBy("digest").agg(F.max("text").alias("text"))
+    tokens = remove_stopwords(segment(distinct, ["digest"], "text", inputs.lexicon), "tokens", inputs.stopwords, ["digest"])
+    return model.predict(saved(tokens, "text_tokens"), ["digest"], out_col="category_id").select("digest", "category_id")
+
+
+def text_digest(text: str) -> Column:
+    """SHA-256 of a text column, empty for NULL."""
+    return F.coalesce(F.sha2(text, 256), F.lit(""))
+
+
+def categorize_crawled_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every crawled article with the category of its URL, or else the classifier's for its body."""
+    out = out_dir or work_dir(spark, "categorize_crawled_articles")
+    crawled = read_table(spark, data_dir, "crawl_articles", ["batch_id", "url", "body"])
+    ruled = category_by_url(crawled, corpus_inputs(spark, data_dir).rules)
+    ruled = ruled.withColumn("digest", F.when(F.col("category_id").isNull(), text_digest("body")))
+    asked = ruled.where(F.col("category_id").isNull()).select(F.col("body").alias("text"))
+    modelled = categories_of_texts(spark, data_dir, asked, out + "/model").withColumnRenamed("category_id", "_modelled")
+    names = read_table(spark, data_dir, "news_categories", ["category_id", "name"])
+    return (ruled.join(modelled, "digest", "left")
+            .select("batch_id", "url", F.coalesce("category_id", "_modelled").alias("category_id"),
+                    F.when(F.col("category_id").isNull(), "model").otherwise("rule").alias("method"))
+            .join(names, "category_id", "left").select("batch_id", "url", "category_id", "name", "method"))
+
+
+def suggest_url_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """News hosts that no URL rule covers, with the category that the classifier gives most of their articles."""
+    out = out_dir or work_dir(spark, "suggest_url_rules")
+    inputs = corpus_inputs(spark, data_dir)
+    articles, _ = articles_and_skipped(inputs.files)
+    open_ = (category_by_url(articles.where(F.col("url").isNotNull()), inputs.rules)
+             .where(F.col("category_id").isNull())
+             .select(F.regexp_extract("url", r"^(?:[\s\S]*?://)?([^/?#]*)", 1).alias("host"), "content"))
+    open_ = saved(open_, "uncovered_articles")
+    found = categories_of_texts(spark, data_dir, open_.select(F.col("content").alias("text")), out + "/model")
+    counts = (open_.select("host", text_digest("content").alias("digest")).join(found, "digest")
+              .groupBy("host", "category_id").agg(F.count(F.lit(1)).alias("n")))
+    hosts = counts.groupBy("host").agg(F.sum("n").alias("n_articles"),
+                                       F.max(F.struct("n", (-F.col("category_id")).alias("neg"))).alias("most"))
+    names = read_table(spark, data_dir, "news_categories", ["category_id", "name"])
+    return (hosts.select("host", "n_articles", (-F.col("most.neg")).cast("int").alias("category_id"),
+                         (F.col("most.n") / F.col("n_articles")).alias("share"))
+            .join(names, "category_id", "left").select("host", "n_articles", "category_id", "name", "share"))

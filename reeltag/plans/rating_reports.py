@@ -134,6 +134,30 @@ def ratings_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.avg("rating").alias("mean_rating")))
 
 
+def item_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users currently rate each item 1, 2, 3, 4 and 5; other current ratings are left out."""
+    current = rops.current_ratings(_ratings(spark, data_dir, *rops.RATING_COLS), with_events=False)
+    whole = current.where(rops.valid_rating("rating", whole=True))
+    return whole.groupBy("item_id").agg(
+        *[F.count_if(F.col("rating") == value).alias(f"n_{value}") for value in range(1, 6)],
+        F.count(F.lit(1)).alias("n"))
+
+
+def user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current ratings and their mean per user and genre, beside the mean of all the user's current ratings."""
+    current = rops.current_ratings(_ratings(spark, data_dir, *rops.RATING_COLS), with_events=False)
+    movies = read_table(spark, data_dir, "movies", ["item_id", "genre_flags"])
+    flagged = F.filter(F.transform("genre_flags", lambda flag, i: F.when(flag == 1, i)), lambda i: i.isNotNull())
+    rated = current.join(movies.select("item_id", flagged.alias("genres")), "item_id", "left")
+    # position -1 stands for all of a user's ratings
+    rows = rated.select("user_id", "rating", F.explode(F.concat(
+        F.array(F.lit(-1)), F.coalesce("genres", F.array().cast("array<int>")))).alias("genre"))
+    means = rows.groupBy("user_id", "genre").agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+    of_user = Window.partitionBy("user_id")
+    return (means.withColumn("user_mean", F.max(F.when(F.col("genre") == -1, F.col("mean_rating"))).over(of_user))
+            .where("genre >= 0"))
+
+
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct users with a valid rating, per item."""
     r = _ratings(spark, data_dir, "user_id", "item_id", "rating").where(

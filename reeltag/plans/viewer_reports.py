@@ -55,6 +55,17 @@ def occupation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.ranked_counts(_viewers(spark, data_dir, "occupation"), "occupation")
 
 
+def occupation_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and exact age quartiles per stored occupation; an age counts once per user and occupation."""
+    users = _viewers(spark, data_dir, "user_id", "age", "occupation").distinct()
+    sizes = users.groupBy("occupation").agg(F.count_distinct("user_id").alias("n_users"))
+    quartiles = (profile.quantiles_by_group(users, "occupation", "age", [0.25, 0.5, 0.75])
+                 .withColumnRenamed("occupation", "_occupation"))
+    found = sizes.join(quartiles, F.col("occupation").eqNullSafe(F.col("_occupation")), "left")
+    return found.select("occupation", "n_users", *[F.col("quantiles")[i].alias(name)
+                                                   for i, name in enumerate(("q1", "median", "q3"))])
+
+
 def age_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """Equal-width density histogram of stored ages (sentinel values included)."""
     return profile.equal_width_histogram(_viewers(spark, data_dir, "age"), "age", bins)
