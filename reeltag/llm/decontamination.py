@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from reeltag.llm.tokenization import Numbering
+from reeltag.llm.tokenization import Numbering, release_memory
 
 ITEMS_PER_BLOCK = 20_000
 BLOCK_BITS = 1
@@ -170,4 +170,6 @@ def _search(shared, least: float):
                                     "item_id": [index.items[i][0] for _, i in best],
                                     "similarity": [s for s, _ in best.values()],
                                     "word": [-w for _, w in best.values()]})
+        del known, hashes
+        release_memory()
     return run

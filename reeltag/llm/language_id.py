@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltag.llm.tokenization import Numbering
+from reeltag.llm.tokenization import Numbering, release_memory
 
 UNKNOWN = "und"
 DOCS_PER_LANGUAGE = 250
@@ -248,6 +248,8 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*b.columns, pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
                 [*b.schema.names, "lang_pred", "score"])
+        del labeller
+        release_memory()
 
     kept = docs.drop("lang_pred", "score")
     schema = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in kept.schema)

@@ -14,10 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltag.llm.tokenization import WordEncoder
+from reeltag.llm.tokenization import WordEncoder, release_memory
 from reeltag.session import saved
 
 SWEEPS = 20
@@ -34,17 +35,25 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int =
     source = docs.select("doc_id", "text")
     id_type = source.schema["doc_id"].dataType.simpleString()
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer)
-        for f in (frame.iloc[i:i + 500] for frame in frames for i in range(0, len(frame), 500)):
-            rows = []
-            for doc_id, ids in zip(f["doc_id"], encoder.encode(f["text"])):
+        for b in (batch.slice(i, 500) for batch in batches for i in range(0, len(batch), 500)):
+            owner, start, pieces, totals = [], [], [], []
+            for n, ids in enumerate(encoder.encode(b.column("text").to_pylist())):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                rows += [(doc_id, i, len(ids[i:i + window]), ids[i:i + window].tobytes(), len(ids))
-                         for i in range(0, len(ids), window)]
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens"])
-
-    return source.mapInPandas(run, f"doc_id {id_type}, start long, length long, ids binary, doc_tokens long")
+                for i in range(0, len(ids), window):
+                    owner.append(n)
+                    start.append(i)
+                    pieces.append(ids[i:i + window].tobytes())
+                    totals.append(len(ids))
+            yield pa.RecordBatch.from_arrays(
+                [b.column("doc_id").take(pa.array(owner, pa.int64())), pa.array(start, pa.int64()),
+                 pa.array([len(p) // 4 for p in pieces], pa.int64()), pa.array(pieces, pa.binary()), pa.array(totals, pa.int64())],
+                ["doc_id", "start", "length", "ids", "doc_tokens"])
+        del encoder
+        release_memory()
+
+    return source.mapInArrow(run, f"doc_id {id_type}, start long, length long, ids binary, doc_tokens long")
 
 
 def combinations(present: np.ndarray, window: int) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from array import array
@@ -9,6 +10,7 @@ from collections.abc import Iterator, Sequence
 from itertools import chain, islice
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -16,6 +18,14 @@ _BATCH_CHARS = 1_000_000
 _KNOWN_WORDS = 250_000
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system at the end of a task, as Python workers stay for other work."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc alone has it
+    if trim:
+        trim(0)
+
+
 def tokenizer_path(folder: str | None = None) -> str:
     """Path of the word tokenizer in ``folder``, or else in the folder TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
