@@ -12,11 +12,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltag.operators.features import global_rank
-from reeltag.session import work_dir
+from reeltag.operators.segment import remove_stopwords, segment
+from reeltag.session import saved, work_dir
 from reeltag.sources.tables import read_table
 
 # Columns of the store's tables in order, with their Spark SQL types (VARCHAR(255)
@@ -119,3 +120,34 @@ def load_store_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
         rejected = spark.read.parquet(f"{out}/rejected/{kind}").count() if kind in ("content", "videocache") else 0
         report.append((kind, len(table.columns), table.count(), rejected))
     return spark.createDataFrame(report, "table_name string, n_columns int, n_rows long, n_rejected long")
+
+
+def trending_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k words of each month whose share of crawled articles grew most since the month before.
+
+    A row crawled twice counts once.  Equal bodies are segmented once, however
+    many articles carry them.  Months that follow one without articles have no rows.
+    """
+    crawled = read_table(spark, data_dir, "crawl_articles").where(F.col("published").isNotNull()).distinct()
+    bodies = saved(crawled.groupBy(F.trunc("published", "month").alias("month"), F.sha2("body", 256).alias("digest"))
+                   .agg(F.count(F.lit(1)).alias("n"), F.max("body").alias("body")), "monthly_bodies")
+    texts = bodies.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.max("body").alias("body"))
+    tokens = remove_stopwords(segment(texts, ["digest"], "body", read_table(spark, data_dir, "lexicon", ["word"])),
+                              "tokens", read_table(spark, data_dir, "stopwords", ["word"]), ["digest"])
+    words = tokens.select("digest", F.explode(F.array_distinct("tokens")).alias("word"))
+    counts = saved(bodies.select("month", "digest", "n").join(words, "digest")
+                   .groupBy("month", "word").agg(F.sum("n").alias("n_articles")), "monthly_words")
+
+    totals = bodies.groupBy("month").agg(F.sum("n").alias("total"))
+    next_month = F.add_months("month", 1).alias("month")
+    months = totals.join(totals.select(next_month, F.col("total").alias("previous_total")), "month")
+    previous = counts.select(next_month, "word", F.col("n_articles").alias("previous"))
+    found = (counts.join(months, "month").join(previous, ["month", "word"], "left")
+             .withColumn("previous", F.coalesce("previous", F.lit(0))))
+    # both shares over their common denominator, which all words of a month have alike
+    n, total, before, total_before = (F.col(c).cast("decimal(18,0)") for c in ("n_articles", "total", "previous", "previous_total"))
+    found = found.withColumn("growth", n * total_before - before * total).where("growth > 0")
+    best = Window.partitionBy("month").orderBy(F.desc("growth"), "word")
+    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("month", "rank", "word", "n_articles", (F.col("n_articles") / F.col("total")).alias("share"),
+                    (F.col("previous") / F.col("previous_total")).alias("previous_share")))
