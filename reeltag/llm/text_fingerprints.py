@@ -1,6 +1,7 @@
 """Order-independent document fingerprints that can be updated in place.
 
-Every paragraph (text up to a line break or the end of a sentence) is hashed to
+Every paragraph (text up to a line break or the end of a sentence; a long text
+without either is cut at places that its content chooses) is hashed to
 a wide vector, and a document's fingerprint is the sum of its paragraphs'
 vectors, each number taken modulo a power of two.  Two fingerprints are equal
 if the documents hold the same paragraphs in any order.  Adding or removing a
@@ -25,6 +26,10 @@ _ONES = sum(1 << 15 * k for k in range(4))
 _FIELDS = _ONES * (2**14 - 1)
 _WHOLE = 2**59 - 1
 _WIDTH = 32
+_ENDS = r"[.!?。！？\n]\s*"
+#: Paragraphs of more characters than this are cut further, at common letters and commas of any script.
+LONG_PARAGRAPH = 300
+_CUTS = r"(?<=e)\s+|(?<=[0的了是在，、；])"
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -33,7 +38,9 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     The hashes get columns of their own on the way, so that they are computed
     once and not again for every number of the vector.
     """
-    parts = F.filter(F.split(text, r"[.!?\n]\s*"), lambda p: p != "")
+    parts = F.flatten(F.transform(F.split(text, _ENDS), lambda p: F.when(
+        F.length(p) > LONG_PARAGRAPH, F.split(p, _CUTS)).otherwise(F.array(p))))
+    parts = F.filter(parts, lambda p: p != "")
     return (df.withColumn("_parts", parts)
             .withColumn("_a", F.transform("_parts", lambda p: F.xxhash64(p)))
             .withColumn("_b", F.transform("_a", lambda a: F.xxhash64(a)))
