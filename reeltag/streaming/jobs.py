@@ -6,7 +6,8 @@ aggregations, its state) in a checkpoint folder, and publishes through
 id, so a batch replayed after a failure or restart changes nothing:
 
 * aggregations run in ``update`` mode and their changed rows are upserted by
-  key into a snapshot table (full values, so a replay rewrites equal rows);
+  key into a table of which only the touched parts are rewritten (full values,
+  so a replay rewrites equal rows);
 * per-file or per-row outputs are written into ``batch_id=<n>`` partitions
   with dynamic partition overwrite, so a replay replaces its own output.
 
@@ -25,7 +26,7 @@ from reeltag.operators import classify
 from reeltag.operators.ratings import valid_rating
 from reeltag.plans import news, videos
 from reeltag.sources.corpus import parse_prediction_lines
-from reeltag.sources.snapshots import SnapshotTable
+from reeltag.sources.keyed_tables import KeyedTable
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
@@ -50,18 +51,6 @@ def file_stream(spark: SparkSession, folder: str, pattern: str,
     return reader.parquet(folder)
 
 
-def upsert_snapshot(spark: SparkSession, root: str, updates: DataFrame,
-                    keys: Sequence[str]) -> None:
-    """Replace or insert ``updates`` rows by ``keys`` in the snapshot table at ``root``."""
-    table = SnapshotTable(spark, root)
-    if table.current_version() is None:
-        merged = updates
-    else:
-        merged = table.read().join(updates.select(*keys), list(keys), "left_anti") \
-            .unionByName(updates)
-    table.commit(merged.checkpoint())
-
-
 def write_batch_partition(df: DataFrame, path: str, batch_id: int,
                           partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows under ``batch_id=<n>``, replacing a replay's output."""
@@ -96,10 +85,10 @@ def item_rating_stats(spark: SparkSession, source: DataFrame, out_root: str,
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("item_id", "n", (F.col("rating_sum") / F.col("n"))
                             .alias("mean_rating"), "last_ts")
-        upsert_snapshot(batch.sparkSession, out_root, rows, ["item_id"])
+        KeyedTable(batch.sparkSession, out_root, ["item_id"]).upsert(rows)
 
     run(agg, publish, checkpoint, "update", available_now)
-    return SnapshotTable(spark, out_root).read()
+    return KeyedTable(spark, out_root, ["item_id"]).read()
 
 
 def hourly_ratings(spark: SparkSession, source: DataFrame, out_root: str,
@@ -114,10 +103,10 @@ def hourly_ratings(spark: SparkSession, source: DataFrame, out_root: str,
                                   .alias("rating_sum"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        upsert_snapshot(batch.sparkSession, out_root, batch, ["hour_start"])
+        KeyedTable(batch.sparkSession, out_root, ["hour_start"]).upsert(batch)
 
     run(agg, publish, checkpoint, "update", available_now)
-    return SnapshotTable(spark, out_root).read()
+    return KeyedTable(spark, out_root, ["hour_start"]).read()
 
 
 # -- news corpus --------------------------------------------------------------
@@ -170,25 +159,27 @@ def prediction_updates(spark: SparkSession, lines: DataFrame, base_videos: DataF
                 .agg(F.max_by(F.struct("line_no", "category_id"), "line_no").alias("w"))
                 .select("id", F.col("w.line_no").alias("line_no"),
                         F.col("w.category_id").alias("category_id")))
-        winners = SnapshotTable(s, winners_root)
-        if winners.current_version() is not None:
-            old = winners.read()
+        winners = KeyedTable(s, winners_root, ["id"])
+        if winners.exists():
+            best = best.checkpoint()
+            old = winners.read_near(best)
             best = (best.join(old.select("id", F.col("line_no").alias("old_no")), "id", "left")
                     .where(F.col("old_no").isNull() | (F.col("line_no") >= F.col("old_no")))
                     .drop("old_no"))
         best = best.checkpoint()
-        upsert_snapshot(s, winners_root, best, ["id"])
+        winners.upsert(best)
         changed = (best.join(F.broadcast(names.select("category_id", "name")), "category_id",
                              "left").select("id", "name"))
         rows = (base_videos.join(changed, "id")
                 .withColumn("category", F.coalesce(F.col("name"), F.col("category")))
                 .select(*videos.VIDEO_COLS))
-        upsert_snapshot(s, videos_root, rows, videos.VIDEO_KEY)
+        KeyedTable(s, videos_root, videos.VIDEO_KEY).upsert(rows)
 
-    if SnapshotTable(spark, videos_root).current_version() is None:
-        SnapshotTable(spark, videos_root).commit(base_videos.select(*videos.VIDEO_COLS))
+    table = KeyedTable(spark, videos_root, videos.VIDEO_KEY)
+    if not table.exists():
+        table.upsert(base_videos.select(*videos.VIDEO_COLS))
     run(lines, publish, checkpoint, "append", available_now)
-    return SnapshotTable(spark, videos_root).read().select(*videos.VIDEO_COLS)
+    return table.read().select(*videos.VIDEO_COLS)
 
 
 def tag_new_videos(spark: SparkSession, video_rows: DataFrame,

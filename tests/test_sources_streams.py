@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from reeltag.sources import corpus, delimited
+from reeltag.sources.keyed_tables import KeyedTable
 from reeltag.sources.snapshots import SnapshotTable
 from reeltag.streaming import jobs
 
@@ -81,3 +82,36 @@ def test_item_stats_stream_resumes_without_double_counting(spark, tmp_out):
     want = {10: (3, 3.0, 5), 11: (1, 2.0, None), 12: (1, 5.0, 8)}
     assert run_once() == want
     assert run_once() == want  # nothing new: nothing counted twice
+
+
+def test_small_updates_leave_other_parts_alone(spark, tmp_out):
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(tmp_out + "/t/rows") for f in names if f.startswith("part-")}
+
+    table = KeyedTable(spark, tmp_out + "/t", ["k"], parts=16)
+    assert not table.exists()
+    table.upsert(spark.range(500).selectExpr("id AS k", "'old' AS x"))
+    first = files()
+    change = spark.createDataFrame([(7, "new"), (900, None)], "k long, x string")
+    for _ in range(2):
+        table.upsert(change)
+        again = KeyedTable(spark, tmp_out + "/t", ["k"])  # a later run need not know the number of parts
+        want = {**{k: "old" for k in range(500)}, 7: "new", 900: None}
+        assert sorted(tuple(r) for r in again.read().collect()) == sorted(want.items())
+    assert first <= files() and len(files() - first) <= 4
+    os.makedirs(tmp_out + "/t/rows/v=4/_part=3")  # an update that stopped half way
+    table.upsert(change.where("k = 7"))
+    assert table.read().count() == 501 and {r.k for r in table.read_near(change).collect()} >= {7, 900}
+
+
+def test_predictions_in_two_batches_set_the_latest_category(spark, sf0001, tmp_out):
+    base = spark.read.parquet(sf0001 + "/videocache.parquet").dropDuplicates(["url", "id"]).limit(40).checkpoint()
+    ids = [r.id for r in base.select("id").distinct().orderBy("id").limit(3).collect()]
+    names = spark.createDataFrame([(1, "sport"), (2, "cars")], "category_id int, name string")
+    batches = [[(5, f"(1.0,{ids[0]})"), (6, f"(1.0,{ids[1]})")], [(9, f"(2.0,{ids[0]})"), (3, f"(2.0,{ids[1]})")]]
+    for i, lines in enumerate(batches):
+        spark.createDataFrame(lines, "line_no long, line string").coalesce(1).write.parquet(f"{tmp_out}/src/b{i}")
+        stream = jobs.file_stream(spark, tmp_out + "/src/*", "*.parquet")
+        got = jobs.prediction_updates(spark, stream, base, names, tmp_out + "/out", tmp_out + "/ckpt").collect()
+    want = {(r.url, r.id): {ids[0]: "cars", ids[1]: "sport"}.get(r.id, r.category) for r in base.collect()}
+    assert {(r.url, r.id): r.category for r in got} == want and len(got) == len(want)
