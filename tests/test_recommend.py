@@ -5,8 +5,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 
-from reeltag.operators import refresh, top_products
+from reeltag.operators import pair_products, refresh, top_products
 from reeltag.operators import recommend as rec
 
 
@@ -128,3 +129,36 @@ def test_refreshed_users_solve_their_regression(spark, monkeypatch):
         own = [(v[i // 7], rating) for who, i, rating in rows if who == user]
         matrix = sum(np.outer(x, x) for x, _ in own) + 0.01 * len(own) * np.eye(4)
         assert np.allclose(u, np.linalg.solve(matrix, sum(x * rating for x, rating in own)), rtol=1e-4, atol=1e-4)
+
+
+def test_pairs_are_scored_in_cells_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(pair_products, "LEFT_PER_GROUP", 10)
+    monkeypatch.setattr(pair_products, "RIGHT_PER_GROUP", 20)
+    users, u, user_table = vectors(spark, 60, 5, 8)
+    items, v, item_table = vectors(spark, 90, 5, 9)
+    r = random.Random(10)
+    rows = [(int(r.choice(users)), int(r.choice([*items, items[0], items[0] + 1])), float(n)) for n in range(3000)] + [(None, 0, 0.5), (0, None, 0.5)]
+    pairs = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    scored = rec.predict_pairs(pairs, user_table, item_table)
+    got = {x.rating: x for x in scored.collect()}
+    assert sorted(got) == [n for a, b, n in rows if a is not None and b in items]
+    for a, b, n in rows:
+        if n in got:
+            assert (got[n].user_id, got[n].item_id) == (a, b)
+            assert math.isclose(got[n].prediction, u[a // 7] @ v[b // 7], rel_tol=1e-9, abs_tol=1e-9)
+    assert rec.predict_pairs(pairs, user_table.where("false"), item_table).count() == 0
+
+
+def test_disk_for_exchanged_factors_grows_neither_with_iterations_nor_with_partitions(spark, monkeypatch):
+    settings = {}
+    monkeypatch.setattr(rec, "ALS", lambda **given: settings.update(given) or ALS(**given))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        fact = rec.train_als(planted(spark), rank=3, max_iter=3)
+        best = rec.recommend(fact.user_factors, fact.item_factors, 5)
+        assert best.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism  # each part receives all items
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert settings["numUserBlocks"] == settings["numItemBlocks"] == rec.LEAST_BLOCKS
+    assert settings["checkpointInterval"] == 1  # Spark removes what was exchanged before a checkpoint
