@@ -24,6 +24,8 @@ from pyspark.ml.feature import IDF, HashingTF, IndexToString, SQLTransformer, St
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltag.session import saved
+
 NUM_FEATURES = 500_000
 SMOOTHING = 1.0
 _SPARSE_JSON = "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
@@ -255,7 +257,8 @@ class NaiveBayesTextModel:
             label_col: str = "category_id", num_features: int = NUM_FEATURES,
             smoothing: float = SMOOTHING) -> "NaiveBayesTextModel":
         keys = list(keys)
-        counts = hashed_term_counts(train, tokens_col, [*keys, label_col], num_features)
+        # every table of the model is an aggregate of the counts, so they are made once
+        counts = saved(hashed_term_counts(train, tokens_col, [*keys, label_col], num_features), "term_counts")
         idf = idf_table(counts)
         n_docs = counts.select(F.count(F.lit(1))).scalar()
         weights = apply_idf(counts, keys, idf, F.ln(n_docs + 1))

@@ -68,7 +68,7 @@ def segment_runs(df: DataFrame, keys: Sequence[str], text_col: str, lexicon: Dat
 
     ``keys`` must identify rows.  Each text also has a row with run_no -1, no
     tokens and the other columns in the struct ``doc``, which is null elsewhere.
-    The result is hash-partitioned on ``keys``.
+    While Spark broadcasts the lexicon, the result stays hash-partitioned on ``keys``.
     """
     keys = list(keys)
     spark = df.sparkSession
@@ -79,8 +79,9 @@ def segment_runs(df: DataFrame, keys: Sequence[str], text_col: str, lexicon: Dat
 
     carried = [c for c in df.columns if c not in keys and c != text_col]
     doc = F.struct(*carried) if carried else F.struct(F.lit(True).alias("_row"))
+    # the texts are dealt out before they become many rows, so few large input files are no limit
     src = df.select(*keys, doc.alias("_doc"),
-                    F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+                    F.coalesce(F.col(text_col), F.lit("")).alias("_text")).repartition(n, *keys)
     doc_type = src.schema["_doc"].dataType.simpleString()
     pattern = (ALL_RUN_RE if keep_other else HAN_RUN_RE).replace("\\", "\\\\")
     elem = "named_struct('run_no', {i}, 'run', {r}, 'p', {p}, 'ahead', {a}, 'doc', {d})"
@@ -99,8 +100,7 @@ def segment_runs(df: DataFrame, keys: Sequence[str], text_col: str, lexicon: Dat
                  .where((F.col("p") < 0) | F.col("l").isNotNull())
                  .select(*keys, "run_no", "run", "doc", "p", "l"))
 
-    per_run = (looked_up.repartition(n, *keys)
-               .groupBy(*keys, "run_no")
+    per_run = (looked_up.groupBy(*keys, "run_no")
                .agg(F.max("run").alias("run"), F.max("doc").alias("doc"),
                     F.array_sort(F.collect_list(F.when(F.col("p") >= 0, F.struct(
                         F.col("p").cast("int").alias("p"),
@@ -123,9 +123,9 @@ def segment(df: DataFrame, keys: Sequence[str], text_col: str, lexicon: DataFram
     characters only separate runs.
 
     One generator pass emits, per text, a marker row (carrying the other
-    columns), a marker per run (carrying the run) and a row per position.  Those
-    with a match are hash-partitioned on the key once, and both regroupings (per
-    run, then per text) reuse that partitioning.
+    columns), a marker per run (carrying the run) and a row per position.  The
+    texts are hash-partitioned on the key once before it, and both regroupings
+    (per run, then per text) reuse that partitioning.
     """
     keys = list(keys)
     carried = [c for c in df.columns if c not in keys and c != text_col]

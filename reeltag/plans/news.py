@@ -185,8 +185,8 @@ def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _weights(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     # The corpus feeds several aggregates (document frequencies, class sums,
-    # scores); a reliable checkpoint keeps segmentation from being repeated.
-    rows = corpus(corpus_inputs(spark, data_dir)).checkpoint()
+    # scores); saving it keeps segmentation from being repeated.
+    rows = saved(corpus(corpus_inputs(spark, data_dir)), "corpus")
     counts = classify.hashed_term_counts(rows, "tokens", [*ARTICLE_KEY, "category_id"])
     return classify.tf_idf(counts, ARTICLE_KEY), rows.select(*ARTICLE_KEY, "category_id")
 
@@ -258,11 +258,11 @@ def train_text_classifier(spark: SparkSession, data_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Fit and save the classifier; report held-out accuracy against the baseline.
 
-    The corpus is checkpointed to the shared checkpoint folder first, so the
+    The corpus is saved in the shared checkpoint folder first, so the
     fit, the report and any retried task read it instead of re-segmenting.
     """
     out = out_dir or work_dir(spark, "train_text_classifier")
-    rows = corpus(corpus_inputs(spark, data_dir)).checkpoint()
+    rows = saved(corpus(corpus_inputs(spark, data_dir)), "corpus")
     model, split = train_classifier(rows, out + "/model")
     return classifier_report(model, split)
 
@@ -273,7 +273,7 @@ def category_confusion_matrix(spark: SparkSession, data_dir: str, out_dir: str |
     The classifier has seen the training part only.
     """
     out = out_dir or work_dir(spark, "category_confusion_matrix")
-    rows = corpus(corpus_inputs(spark, data_dir)).checkpoint()
+    rows = saved(corpus(corpus_inputs(spark, data_dir)), "corpus")
     model, split = train_classifier(rows, out + "/model")
     test = split.where(F.col("part") == "test")
     counts = (test.join(model.predict(test, ARTICLE_KEY), ARTICLE_KEY)
@@ -293,7 +293,7 @@ def categories_of_texts(spark: SparkSession, data_dir: str, texts: DataFrame, mo
     gets the commonest category.
     """
     inputs = corpus_inputs(spark, data_dir)
-    model = classify.NaiveBayesTextModel.fit(corpus(inputs).checkpoint(), ARTICLE_KEY)
+    model = classify.NaiveBayesTextModel.fit(saved(corpus(inputs), "corpus"), ARTICLE_KEY)
     model.save(model_dir)
     model = classify.NaiveBayesTextModel.load(spark, model_dir)
     distinct = texts.select(text_digest("text").alias("digest"), "text").groupBy("digest").agg(F.max("text").alias("text"))

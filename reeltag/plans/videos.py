@@ -15,7 +15,7 @@ from reeltag.operators import classify
 from reeltag.operators.features import global_rank
 from reeltag.operators.segment import remove_stopwords, segment
 from reeltag.plans import news
-from reeltag.session import work_dir
+from reeltag.session import saved, work_dir
 from reeltag.sources.corpus import corpus_lines, parse_prediction_lines
 from reeltag.sources.tables import read_table
 
@@ -142,6 +142,6 @@ def load_or_train(spark: SparkSession, data_dir: str, model_path: str
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        rows = news.corpus(news.corpus_inputs(spark, data_dir)).checkpoint()
+        rows = saved(news.corpus(news.corpus_inputs(spark, data_dir)), "corpus")
         model, _ = news.train_classifier(rows, model_path)
         return model

@@ -167,3 +167,18 @@ def test_dataframe_naive_bayes_agrees_with_mllib(spark):
     theirs = {r.k: r.predicted for r in classify.predict_categories(ml, df).collect()}
     assert ours == theirs
     assert set(ours.values()) <= {0, 3, 10, 14}
+
+
+def test_texts_are_dealt_out_before_they_become_many_rows(spark):
+    docs = spark.createDataFrame([(1, "汽车市场")], "k INT, text STRING")
+    lex = spark.createDataFrame([("汽车",)], "word STRING")
+    plan = segment(docs, ["k"], "text", lex)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1
+    assert plan.index("Generate inline") < plan.index("RepartitionByExpression")  # a plan lists what comes first last
+
+
+def test_a_model_is_fitted_from_counts_made_once(spark):
+    df = spark.createDataFrame([(1, 0, ["汽车", "价格"]), (2, 3, ["比赛"])], "k INT, category_id INT, tokens ARRAY<STRING>")
+    model = classify.NaiveBayesTextModel.fit(df, ["k"], num_features=1000)
+    for table in (model.idf, model.priors, model.sums):
+        assert table.inputFiles() and all("term_counts" in file for file in table.inputFiles())
