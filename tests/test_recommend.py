@@ -2,13 +2,17 @@
 
 import math
 import random
+import time
 
 import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 
 from reeltag.operators import pair_products, refresh, top_products
 from reeltag.operators import recommend as rec
+from reeltag.plans import recommender
+from reeltag.session import saved
 
 
 def planted(spark, n_users=40, n_items=30, rank=3, seed=7):
@@ -131,6 +135,32 @@ def test_refreshed_users_solve_their_regression(spark, monkeypatch):
         assert np.allclose(u, np.linalg.solve(matrix, sum(x * rating for x, rating in own)), rtol=1e-4, atol=1e-4)
 
 
+def shuffle_files(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {f for f in files.mkString("\n").split("\n") if "/shuffle_" in f}
+
+
+def left_after(spark, before, seconds=20):
+    """Shuffle files made since ``before`` that stay; Spark removes them in the background."""
+    end = time.time() + seconds
+    while (left := shuffle_files(spark) - before) and time.time() < end:
+        time.sleep(0.2)
+    return left
+
+
+def test_saved_tables_and_trainings_leave_no_shuffle_files(spark):
+    before = shuffle_files(spark)
+    counts = spark.range(1000).groupBy(F.col("id") % 7).count()
+    table = saved(counts, "counts")
+    assert not left_after(spark, before)
+    assert table.count() == counts.count() == 7
+    train = planted(spark)
+    before = shuffle_files(spark)
+    users, items = recommender.fit(train, rank=3, max_iter=2)
+    assert not left_after(spark, before)
+    assert (users.count(), items.count()) == (40, 30)
+
+
 def test_pairs_are_scored_in_cells_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(pair_products, "LEFT_PER_GROUP", 10)
     monkeypatch.setattr(pair_products, "RIGHT_PER_GROUP", 20)
