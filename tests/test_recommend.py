@@ -135,6 +135,14 @@ def test_refreshed_users_solve_their_regression(spark, monkeypatch):
         assert np.allclose(u, np.linalg.solve(matrix, sum(x * rating for x, rating in own)), rtol=1e-4, atol=1e-4)
 
 
+def test_refresh_sends_a_vector_once_to_each_group(spark):
+    items, _, table = vectors(spark, 20, 4, 4)
+    rows = [(user, int(i), 3.0) for user in range(200) for i in items]
+    met, groups = refresh.dealt_ratings(spark.createDataFrame(rows, "user_id long, item_id long, rating double"), table)
+    assert met.where("features IS NOT NULL").count() <= groups * len(items) < len(rows)
+    assert met.where("user_id IS NOT NULL").count() == len(rows)
+
+
 def shuffle_files(spark):
     files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
     return {f for f in files.mkString("\n").split("\n") if "/shuffle_" in f}
