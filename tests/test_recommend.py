@@ -198,5 +198,6 @@ def test_disk_for_exchanged_factors_grows_neither_with_iterations_nor_with_parti
         assert best.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism  # each part receives all items
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
-    assert settings["numUserBlocks"] == settings["numItemBlocks"] == rec.LEAST_BLOCKS
+    assert settings["numUserBlocks"] == rec.LEAST_BLOCKS
+    assert settings["numItemBlocks"] == rec.LEAST_ITEM_BLOCKS == 4  # each of them receives the factors of nearly all users
     assert settings["checkpointInterval"] == 1  # Spark removes what was exchanged before a checkpoint
