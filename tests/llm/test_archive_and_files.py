@@ -1,11 +1,13 @@
-"""Revisits of records without an address, and the order of token files.  All rows are made up for the tests."""
+"""Revisits of records without an address, the order of token files, and the memory of workers.  All rows are made up for the tests."""
 
 from datetime import datetime, timedelta
 
 import numpy as np
+import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from reeltag.llm import revisits, token_files
+from reeltag.llm import revisits, simhash_dedup, span_dedup, token_files
 from reeltag.llm.tokenization import tokenizer_path
 
 
@@ -25,3 +27,14 @@ def test_token_files_follow_the_ids(spark, tmp_out):
              .groupBy("file").agg(F.min(F.array_min("doc_ids")).alias("first"), F.max(F.array_max("doc_ids")).alias("last")))
     spans = [(r["first"], r["last"]) for r in files.orderBy("file").collect()]
     assert len(spans) > 1 and np.all(np.diff(np.ravel(spans)) > 0)
+
+
+@pytest.mark.parametrize("module, step", [(simhash_dedup, simhash_dedup.near_duplicate_groups), (span_dedup, span_dedup.sentence_runs),
+                                          (span_dedup, span_dedup.remove_repeated_passages)])
+def test_workers_give_memory_back_after_each_task(spark, monkeypatch, tmp_path, module, step):
+    stages = tmp_path / "stages"
+    stages.mkdir()
+    monkeypatch.setattr(module, "release_memory", lambda: (stages / str(TaskContext.get().stageId())).touch())
+    docs = spark.createDataFrame([(i, "one two three four. " * 9) for i in range(4)], "doc_id long, text string")
+    step(docs).collect()
+    assert len(list(stages.iterdir())) >= (2 if step is span_dedup.remove_repeated_passages else 1)
