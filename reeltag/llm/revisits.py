@@ -8,6 +8,7 @@ those that a not-modified answer may change.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +41,27 @@ def merged_headers(stored: Column, newer: Column) -> Column:
     return F.map_concat(F.map_filter(stored, lambda k, _: ~F.array_contains(F.map_keys(changed), k)), changed)
 
 
+def _packed(body: Column) -> Column:
+    """A body and its length; packed one by one, bodies take less disk on their way to the revisits."""
+
+    @F.arrow_udf("binary")
+    def pack(bodies: pa.Array) -> pa.Array:
+        codec = pa.Codec("zstd", 1)
+        return pa.array((codec.compress(b.as_buffer(), asbytes=True) if b.is_valid else None for b in bodies), pa.binary())
+
+    return F.struct(pack(body.cast("binary")).alias("bytes"), F.octet_length(body).alias("length"))
+
+
+def _unpacked(packed: Column) -> Column:
+    @F.arrow_udf("binary")
+    def unpack(bodies: pa.Array, lengths: pa.Array) -> pa.Array:
+        codec = pa.Codec("zstd")
+        return pa.array((codec.decompress(b.as_buffer(), n, asbytes=True) if b.is_valid else None
+                         for b, n in zip(bodies, lengths.to_pylist())), pa.binary())
+
+    return unpack(packed["bytes"], packed["length"])
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Resolve each revisit among ``records(record_id, url, ts, is_revisit, etag, last_modified, headers, body)``.
 
@@ -55,8 +77,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     # a record without an address gets a key of its own, which no other shares
     url = F.coalesce(canonical_url(F.col("url")), F.concat(F.lit(" "), F.col("record_id").cast("string")))
-    facts = records.select("record_id", url.alias("_url"), F.unix_micros(F.col("ts").cast("timestamp")).alias("_at"),
-                           "is_revisit", "etag", "last_modified", "headers")
+    # saved without the bodies, as every step below reads them
+    facts = saved(records.select("record_id", url.alias("_url"), F.unix_micros(F.col("ts").cast("timestamp")).alias("_at"),
+                                 "is_revisit", "etag", "last_modified", "headers"), "revisit_facts")
     slices = 4 * int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     response = F.when(~F.col("is_revisit") & F.col("_at").isNotNull(), F.struct(
         F.col("_at").alias("at"), F.col("record_id").alias("id"), "etag", "last_modified", "headers"))
@@ -80,6 +103,6 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "record_id", F.when(F.col("outcome") != "missing", F.col("_found.id")).alias("response_id"), "outcome",
         F.when(F.col("outcome") == "resolved", merged_headers(
             F.coalesce("_found.headers", none), F.coalesce("headers", none))).alias("headers")), "resolved_revisits")
-    bodies = records.where(~F.col("is_revisit")).select(F.col("record_id").alias("_id"), "body")
+    bodies = records.where(~F.col("is_revisit")).select(F.col("record_id").alias("_id"), _packed(F.col("body")).alias("_body"))
     return (resolved.join(bodies, (F.col("response_id") == F.col("_id")) & (F.col("outcome") == "resolved"), "left")
-            .drop("_id"))
+            .withColumn("body", _unpacked(F.col("_body")).cast(records.schema["body"].dataType)).drop("_id", "_body"))

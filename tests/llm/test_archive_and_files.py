@@ -1,5 +1,7 @@
 """Revisits of records without an address, the order of token files, and the memory of workers.  All rows are made up for the tests."""
 
+import os
+import random
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -9,6 +11,27 @@ from pyspark.sql import functions as F
 
 from reeltag.llm import revisits, simhash_dedup, span_dedup, token_files
 from reeltag.llm.tokenization import tokenizer_path
+from tests.test_recommend import shuffle_files
+
+
+def test_bodies_are_packed_on_their_way_to_revisits(spark):
+    # made-up bodies: digits that repeat no run, one empty text and one that is missing
+    r = random.Random(1)
+    bodies = ["".join(r.choices("0123456789abcdef", k=20_000)) for _ in range(50)] + ["", "ähm 🎬", None]
+    rows = [(2 * i + again, f"http://a/{i}", 10 * (1 + again), bool(again), None if again else b) for i, b in enumerate(bodies) for again in (0, 1)]
+    records = spark.createDataFrame(rows, "record_id long, url string, at long, is_revisit boolean, body string").select(
+        "*", F.timestamp_seconds("at").alias("ts"), F.lit(None).cast("string").alias("etag"),
+        F.lit(None).cast("string").alias("last_modified"), F.create_map().cast("map<string,string>").alias("headers"))
+    before, most = shuffle_files(spark), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        resolved = revisits.resolve_revisits(records)
+        got = {x.record_id: x.body for x in resolved.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+    assert got == {2 * i + 1: b for i, b in enumerate(bodies)}
+    sent = sum(os.path.getsize(f) for f in shuffle_files(spark) - before if os.path.exists(f))
+    assert 0 < sent < 0.8 * sum(len(b or "") for b in bodies)
 
 
 def test_revisits_without_address_stay_missing(spark):
