suggest_url_rules: cut texts with one expression per run instead of walking matches

Symptom: Segmenting Chinese text took most of the CPU time of suggest_url_rules and of every other job that reads the news corpus.
Evidence: The segmentation stage took 57 of the job's JVM CPU seconds on 1,500 news files. Every position filtered an array of lexicon words, and the matches were sorted and walked, all in interpreted lambda functions.
Fix: The join itself now tests whether the text goes on with a word. The different words found in a run become one regular expression, longest first, that cuts the run. Results are the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1579 -> 956 s, shuffle 1.28 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.98 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 337 -> 136 MB; at 6 GB of input CPU 6498 -> 3373 s, shuffle 7.71 -> 2.28 GB, spill 5.09 -> 4.63 GB, read 5.93 -> 5.91 GB, longest task 89 -> 48 s, peak JVM execution memory of a task 472 -> 170 MB; with hot keys, at 1 GB of input CPU 1418 -> 1003 s, shuffle 1.28 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.98 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 337 -> 136 MB.

@@ -5,13 +5,13 @@ the "keep other" mode, maximal runs of other non-white-space characters.  Each
 Han run is split from its start by forward maximum matching: at each position
 the longest lexicon word starting there is taken, else the single character.
 
-The dictionary lookups are a join.  The lexicon is grouped by the first two
-characters of its words, and every position of a Han run looks up one key: the
-two characters that stand there.  The longest word of the group that the text
-goes on with is the position's match.  The matches of each run are gathered,
-sorted and walked left to right in a JVM-side ``aggregate``.  The input is hash-partitioned on its key once, so the
-per-run and per-text regrouping and the final join back to the text reuse
-that partitioning instead of shuffling again.
+The dictionary lookups are a join.  Every position of a Han run looks up the
+lexicon words that start with the two characters that stand there, and keeps
+those that the text goes on with.  The different words found in a run become the
+alternatives of one regular expression, longest first and any single character
+last, which cuts the run from left to right.  The input is hash-partitioned on
+its key once, so the per-run and per-text regrouping reuse that partitioning
+instead of shuffling again.
 """
 
 from __future__ import annotations
@@ -43,25 +43,6 @@ def single_characters(lexicon: DataFrame, word_col: str = "word") -> str:
     return "".join(r["word"] for r in singles.distinct().collect())
 
 
-def _walk_expr(run: str, matches: str) -> Column:
-    # Forward maximum matching over the run's matches sorted by start position
-    # ascending and length descending (stored negated in ``nl``): the first
-    # match at or after the current position wins; skipped positions become
-    # single characters.
-    singles = ("CASE WHEN {a} < {b} THEN transform(sequence({a}, {b} - 1), "
-               f"q -> substr({run}, q + 1, 1)) ELSE {_EMPTY_STR_ARRAY} END")
-    step = (
-        "(acc, e) -> CASE WHEN e.p < acc.nxt THEN acc ELSE named_struct("
-        "'nxt', e.p - e.nl, 'toks', concat(acc.toks, "
-        + singles.format(a="acc.nxt", b="e.p")
-        + f", array(substr({run}, e.p + 1, -e.nl)))) END"
-    )
-    finish = "acc -> concat(acc.toks, " + singles.format(a="acc.nxt", b=f"char_length({run})") + ")"
-    return F.expr(
-        f"aggregate(coalesce({matches}, CAST(array() AS ARRAY<STRUCT<p: INT, nl: INT>>)), "
-        f"named_struct('nxt', 0, 'toks', {_EMPTY_STR_ARRAY}), {step}, {finish})")
-
-
 def segment_runs(df: DataFrame, keys: Sequence[str], text_col: str, lexicon: DataFrame,
                  keep_other: bool = False, num_partitions: int | None = None) -> DataFrame:
     """(``keys``, run_no, doc, tokens): the words of every run of ``text_col``, in their order.
@@ -73,41 +54,37 @@ def segment_runs(df: DataFrame, keys: Sequence[str], text_col: str, lexicon: Dat
     keys = list(keys)
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    words = lexicon_words(lexicon)
+    words = lexicon_words(lexicon).distinct()
     longest = words.agg(F.max(F.char_length("word"))).first()[0] or 2
-    by_start = words.groupBy(F.substring("word", 1, 2).alias("start")).agg(F.collect_set("word").alias("words"))
 
     carried = [c for c in df.columns if c not in keys and c != text_col]
     doc = F.struct(*carried) if carried else F.struct(F.lit(True).alias("_row"))
     # the texts are dealt out before they become many rows, so few large input files are no limit
     src = df.select(*keys, doc.alias("_doc"),
                     F.coalesce(F.col(text_col), F.lit("")).alias("_text")).repartition(n, *keys)
-    doc_type = src.schema["_doc"].dataType.simpleString()
-    pattern = (ALL_RUN_RE if keep_other else HAN_RUN_RE).replace("\\", "\\\\")
-    elem = "named_struct('run_no', {i}, 'run', {r}, 'p', {p}, 'ahead', {a}, 'doc', {d})"
-    null_doc, null_text = f"CAST(NULL AS {doc_type})", "CAST(NULL AS STRING)"
-    doc_marker = elem.format(i="-1", r=null_text, p="-1", a=null_text, d="_doc")
-    run_marker = elem.format(i="i", r="r", p="-1", a=null_text, d=null_doc)
-    position = elem.format(i="i", r=null_text, p="p", a=f"substr(r, p + 1, {longest})", d=null_doc)
-    positions = (f"CASE WHEN r RLIKE '{HAN_WORD_RE}' THEN "
-                 f"transform(sequence(0, char_length(r) - 2), p -> {position}) ELSE array() END")
-    elements = (f"concat(array({doc_marker}), flatten(transform("
-                f"regexp_extract_all(_text, '{pattern}', 0), (r, i) -> "
-                f"concat(array({run_marker}), {positions}))))")
-    rows = src.select(*keys, F.inline(F.expr(elements))).withColumn("start", F.substring("ahead", 1, 2))
-    fitting = F.array_max(F.transform(F.filter("words", lambda w: F.col("ahead").startswith(w)), F.char_length))
-    looked_up = (rows.join(by_start, "start", "left").withColumn("l", fitting)
-                 .where((F.col("p") < 0) | F.col("l").isNotNull())
-                 .select(*keys, "run_no", "run", "doc", "p", "l"))
+    found = F.regexp_extract_all("_text", F.lit(ALL_RUN_RE if keep_other else HAN_RUN_RE), F.lit(0))
+    no_doc = F.lit(None).cast(src.schema["_doc"].dataType)
+    doc_marker = F.array(F.struct(F.lit(-1).alias("run_no"), F.lit(None).cast("string").alias("run"), F.col("_doc").alias("doc")))
+    runs = src.select(*keys, F.inline(F.concat(doc_marker, F.transform(
+        found, lambda run, i: F.struct(i.alias("run_no"), run.alias("run"), no_doc.alias("doc"))))))
+
+    # the first position of a run brings the run along
+    last = F.when(F.col("run").rlike(HAN_WORD_RE), F.char_length("run") - 1).otherwise(1)
+    positions = (runs.select("*", F.explode(F.sequence(F.lit(1), last)).alias("p"))
+                 .select(*keys, "run_no", "doc", "p", F.when(F.col("p") == 1, F.col("run")).alias("run"),
+                         F.substr("run", F.col("p"), F.lit(longest)).alias("ahead"))
+                 .withColumn("start", F.substring("ahead", 1, 2)))
+    by_start = words.withColumn("word_start", F.substring("word", 1, 2))
+    looked_up = (positions.join(by_start, (F.col("start") == F.col("word_start"))
+                                & F.col("ahead").startswith(F.col("word")), "left")
+                 .where((F.col("p") == 1) | F.col("word").isNotNull()))
 
     per_run = (looked_up.groupBy(*keys, "run_no")
-               .agg(F.max("run").alias("run"), F.max("doc").alias("doc"),
-                    F.array_sort(F.collect_list(F.when(F.col("p") >= 0, F.struct(
-                        F.col("p").cast("int").alias("p"),
-                        (-F.col("l")).cast("int").alias("nl")))))
-                    .alias("m")))
+               .agg(F.max("run").alias("run"), F.max("doc").alias("doc"), F.collect_set("word").alias("words")))
+    # in descending order a word comes before those that it starts with, so the longest is tried first
+    longest_first = F.concat_ws("|", F.sort_array("words", asc=False), F.lit(f"[{HAN_CHARS}]"))
     toks = (F.when(F.col("run_no") < 0, F.expr(_EMPTY_STR_ARRAY))
-            .when(F.col("run").rlike(HAN_WORD_RE), _walk_expr("run", "m"))
+            .when(F.col("run").rlike(HAN_WORD_RE), F.regexp_extract_all("run", longest_first, F.lit(0)))
             .otherwise(F.array("run")))
     return per_run.select(*keys, "run_no", "doc", toks.alias("tokens"))
 
@@ -122,17 +99,16 @@ def segment(df: DataFrame, keys: Sequence[str], text_col: str, lexicon: DataFram
     non-Han, non-white-space characters is kept as one token; otherwise such
     characters only separate runs.
 
-    One generator pass emits, per text, a marker row (carrying the other
-    columns), a marker per run (carrying the run) and a row per position.  The
-    texts are hash-partitioned on the key once before it, and both regroupings
-    (per run, then per text) reuse that partitioning.
+    Each text becomes a marker row (carrying the other columns) and a row per
+    position of its runs.  The texts are hash-partitioned on the key once before
+    that, and both regroupings (per run, then per text) reuse that partitioning.
     """
     keys = list(keys)
     carried = [c for c in df.columns if c not in keys and c != text_col]
     per_doc = (segment_runs(df, keys, text_col, lexicon, keep_other, num_partitions)
                .groupBy(*keys)
                .agg(F.max("doc").alias("_doc"),
-                    F.array_sort(F.collect_list(F.struct("run_no", "tokens"))).alias("r")))
+                    F.sort_array(F.collect_list(F.struct("run_no", "tokens"))).alias("r")))
     return per_doc.select(*keys, *[F.col(f"_doc.{c}").alias(c) for c in carried],
                           F.flatten(F.col("r.tokens")).alias(out_col))
 

@@ -72,6 +72,27 @@ def test_one_row_per_position_and_one_segmentation(spark):
     assert plan.count("Generate inline") == 1 and plan.count("Generate posexplode") == 1
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("keep_other", [False, True])
+def test_segment_odd_rows(spark, keep_other):
+    rows = [(None, 1, "汽车市场", 5), (None, 1, "汽车市场", 5), (None, None, None, 6), ("a", None, "x 汽 车市", 7), ("b", 2, "", None)]
+    docs = spark.createDataFrame(rows, "file STRING, no INT, text STRING, other INT")
+    lex = spark.createDataFrame([("汽车",), ("汽车",), (None,), ("市场",)], "word STRING")
+    got = sorted(map(tuple, segment(docs, ["file", "no"], "text", lex, keep_other=keep_other).collect()), key=str)
+    want = {(a, b, other, tuple(fmm(text, {"汽车", "市场"}, keep_other))) for a, b, text, other in rows}  # equal rows become one
+    assert got == sorted(((a, b, other, list(tokens)) for a, b, other, tokens in want), key=str)
+
+
+def test_positions_meet_only_words_that_the_text_goes_on_with(spark):
+    docs = spark.createDataFrame(TEXTS, "k INT, text STRING")
+    lex = spark.createDataFrame([(w,) for w in LEXICON], "word STRING")
+    joins = [line for line in plan_of(segment(docs, ["k"], "text", lex)).splitlines() if "Join " in line]
+    assert len(joins) == 1 and "StartsWith" in joins[0]
+
+
 def test_unknown_stretches_match_a_plain_program(spark):
     docs = spark.createDataFrame(TEXTS + [(9, "甲乙汽车丙的丁戊己，庚辛 壬"), (10, "甲乙x甲乙")], "k INT, text STRING")
     lex = spark.createDataFrame([(w,) for w in LEXICON], "word STRING")
