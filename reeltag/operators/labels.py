suggest_url_rules: cut each URL from its record once, not once per rule

Symptom: Labelling news records by URL cost more CPU time than extracting them.
Evidence: Spark moved the regular expression that finds a record's URL into the test of each rule, so it ran as many times per record as there are rules. The two stages of suggest_url_rules that extract records took 11 of its seconds.
Fix: The URL is laid beside the rules before they are tested, so it is worked out once for a row. The first matching rule still wins, also if its category is NULL.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1579 -> 956 s, shuffle 1.28 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.98 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 337 -> 136 MB; at 6 GB of input CPU 6498 -> 3373 s, shuffle 7.71 -> 2.28 GB, spill 5.09 -> 4.63 GB, read 5.93 -> 5.91 GB, longest task 89 -> 48 s, peak JVM execution memory of a task 472 -> 170 MB; with hot keys, at 1 GB of input CPU 1418 -> 1003 s, shuffle 1.28 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.98 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 337 -> 136 MB.

@@ -16,10 +16,13 @@ def category_by_url(articles: DataFrame, rules: DataFrame, url_col: str = "url",
     """Add the first matching rule's category; it is NULL for URL-less and unmatched rows.
 
     The rules become one sorted array, read once as a scalar subquery, and each
-    row takes the first rule whose pattern its URL contains.
+    row takes the first rule whose pattern its URL contains.  The URL is laid
+    beside every rule, so that a column that is costly to work out, such as a
+    URL cut from a record, is worked out once for a row and not for every rule.
     """
     ordered = rules.agg(F.array_sort(F.collect_list(F.struct("priority", "pattern", "category_id")))).scalar()
-    matching = F.filter("_rules", lambda r: F.col(url_col).contains(r["pattern"]))
+    urls = F.array_repeat(url_col, F.size("_rules"))
+    matching = F.array_compact(F.zip_with("_rules", urls, lambda r, url: F.when(url.contains(r["pattern"]), r)))
     return (articles.withColumn("_rules", ordered)
             .withColumn(out_col, F.get(matching, F.lit(0))["category_id"].cast("int")).drop("_rules"))
 

@@ -10,7 +10,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from reeltag.operators import classify
-from reeltag.operators.labels import label_by_url
+from reeltag.operators.labels import category_by_url, label_by_url
 from reeltag.operators.segment import remove_stopwords, segment, unknown_stretches
 from reeltag.sources.corpus import parse_prediction_lines
 from reeltag.sources.news import extract_articles, split_valid_utf8
@@ -130,6 +130,22 @@ def test_first_matching_rule_wins(spark):
     assert got == {1: 1, 5: 0}
 
 
+def test_rules_with_null_fields(spark):
+    rules = spark.createDataFrame([(0, None, 4), (1, "x.com", None), (2, "x.com", 3), (3, "y.com", 5)],
+                                  "priority INT, pattern STRING, category_id INT")
+    arts = spark.createDataFrame([(1, "http://x.com/"), (2, "http://y.com/"), (3, None), (4, "")], "k INT, url STRING")
+    assert {r.k: r.category_id for r in category_by_url(arts, rules).collect()} == {1: None, 2: 5, 3: None, 4: None}
+    assert [r.k for r in label_by_url(arts, rules.limit(0)).collect()] == []
+
+
+def test_a_url_is_cut_from_its_record_once_for_all_rules(spark):
+    rules = spark.createDataFrame([(0, "x.com", 1), (1, "y.com", 2)], "priority INT, pattern STRING, category_id INT")
+    files = spark.createDataFrame([("a.txt", "<doc><url>http://y.com</url></doc>")], "file_name STRING, text STRING")
+    labelled = label_by_url(extract_articles(files), rules).select("record_no", "category_id")
+    assert [tuple(r) for r in labelled.collect()] == [(1, 2)]
+    assert "Contains(lambda" in plan_of(labelled) and "Contains(regexp_extract_all" not in plan_of(labelled)
+
+
 def test_extract_articles_per_record(spark):
     good = ("<doc>\n<url>http://a.x/1?a=1&b=2</url>\n<docno>d1</docno>\n"
             "<contenttitle>T1</contenttitle>\n<content>甲<p>乙</p>&lt;b&gt;&amp;lt;</content>\n</doc>\n"
