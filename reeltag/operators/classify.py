predict_article_categories: keep term counts with their category, made once

Symptom: Fitting the text classifier and scoring the corpus took as much CPU time as segmenting it.
Evidence: Only the tokens were saved, so three stages of 10 to 12 JVM CPU seconds each hashed all articles again. Every weight was then joined with the labels by article, which sorted and shuffled all of them.
Fix: The hashed term counts are saved instead of the tokens, and the weights keep the category of their article. The class sums need no join any more. Models fitted on other texts take the same way.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1600 -> 668 s, shuffle 1.22 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.62 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 337 -> 139 MB; at 6 GB of input CPU 7019 -> 3030 s, shuffle 7.40 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 3.32 GB, longest task 74 -> 25 s, peak JVM execution memory of a task 472 -> 235 MB; with hot keys, at 1 GB of input CPU 1503 -> 904 s, shuffle 1.22 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.62 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 337 -> 139 MB.

@@ -121,13 +121,17 @@ def naive_bayes_tables(weights: DataFrame, labels: DataFrame, keys: Sequence[str
     ln((n_c + a) / (N + C a)) and ``log_denom`` = ln(S(c) + V a).
     ``sums``: one row per category and bucket with x(c, b), the summed weight;
     theta(c, b) = ln(x + a) - log_denom.
+
+    Weights that carry ``label_col`` are summed as they are; others are first
+    joined with ``labels``.  Rows with a NULL key count in neither case.
     """
     keys = list(keys)
     n_docs = labels.select(F.count(F.lit(1))).scalar()
     n_classes = labels.select(F.count_distinct(label_col)).scalar()
     per_class = labels.groupBy(label_col).agg(F.count(F.lit(1)).alias("n_docs"))
-    sums = (weights.join(labels.select(*keys, label_col), keys)
-            .groupBy(label_col, "bucket").agg(F.sum("weight").alias("x")))
+    labelled = (weights.dropna(subset=keys) if label_col in weights.columns
+                else weights.join(labels.select(*keys, label_col), keys))
+    sums = labelled.groupBy(label_col, "bucket").agg(F.sum("weight").alias("x"))
     totals = sums.groupBy(label_col).agg(F.sum("x").alias("s"))
     priors = (per_class.join(totals, label_col, "left")
               .select(label_col, "n_docs",
@@ -261,7 +265,7 @@ class NaiveBayesTextModel:
         counts = saved(hashed_term_counts(train, tokens_col, [*keys, label_col], num_features), "term_counts")
         idf = idf_table(counts)
         n_docs = counts.select(F.count(F.lit(1))).scalar()
-        weights = apply_idf(counts, keys, idf, F.ln(n_docs + 1))
+        weights = apply_idf(counts, [*keys, label_col], idf, F.ln(n_docs + 1))
         priors, sums = naive_bayes_tables(weights, counts.select(*keys, label_col), keys,
                                           label_col, num_features, smoothing)
         return cls(idf, priors, sums, num_features, smoothing)

@@ -184,17 +184,17 @@ def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _weights(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    # The corpus feeds several aggregates (document frequencies, class sums,
-    # scores); saving it keeps segmentation from being repeated.
-    rows = saved(corpus(corpus_inputs(spark, data_dir)), "corpus")
-    counts = classify.hashed_term_counts(rows, "tokens", [*ARTICLE_KEY, "category_id"])
-    return classify.tf_idf(counts, ARTICLE_KEY), rows.select(*ARTICLE_KEY, "category_id")
+    # The counts feed several aggregates (document frequencies, class sums,
+    # scores); saving them keeps segmentation and hashing from being repeated.
+    rows = corpus(corpus_inputs(spark, data_dir))
+    counts = saved(classify.hashed_term_counts(rows, "tokens", [*ARTICLE_KEY, "category_id"]), "term_counts")
+    return classify.tf_idf(counts, [*ARTICLE_KEY, "category_id"]), counts.select(*ARTICLE_KEY, "category_id")
 
 
 def tf_idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF weight of every (article, bucket) present."""
     weights, _ = _weights(spark, data_dir)
-    return weights
+    return weights.drop("category_id")
 
 
 def corpus_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,12 @@ def test_confusion_matrix_covers_the_test_part(spark, sf001):
     assert right > max(parts.values()) / parts.total() + 0.3
 
 
+def test_weights_come_from_term_counts_made_once(spark, sf0001):
+    weights = news.tf_idf_weights(spark, sf0001)
+    assert weights.columns == ["file_name", "record_no", "bucket", "count", "weight"]
+    assert weights.inputFiles() and all("term_counts" in file for file in weights.inputFiles())
+
+
 def test_term_frequencies_match_a_plain_count(spark, sf0001):
     rows = news.corpus(news.corpus_inputs(spark, sf0001)).collect()
     counts, uses = Counter(), Counter()

@@ -219,3 +219,12 @@ def test_a_model_is_fitted_from_counts_made_once(spark):
     model = classify.NaiveBayesTextModel.fit(df, ["k"], num_features=1000)
     for table in (model.idf, model.priors, model.sums):
         assert table.inputFiles() and all("term_counts" in file for file in table.inputFiles())
+
+
+def test_class_sums_need_no_join_with_the_labels(spark):
+    df = spark.createDataFrame([(1, 0, ["汽车", "价格"]), (2, 3, ["比赛"]), (None, 3, ["汽车"])], "k INT, category_id INT, tokens ARRAY<STRING>")
+    model = classify.NaiveBayesTextModel.fit(df, ["k"], num_features=1000)
+    assert plan_of(model.sums).count("Join ") == 1  # the one with the document frequencies
+    counts = classify.hashed_term_counts(df, "tokens", ["k", "category_id"], 1000)
+    _, joined = classify.naive_bayes_tables(classify.tf_idf(counts, ["k"]), df, ["k"], num_features=1000)
+    assert sorted(model.sums.collect()) == sorted(joined.collect())
