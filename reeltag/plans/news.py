corpus_category_counts: count articles, tokens and different tokens in one pass

Symptom: The category profile of the corpus took twice the CPU time of segmenting it.
Evidence: Articles and different tokens were counted by two branches of the plan, and each segmented all texts and removed their stop words, in two stages of 26 and 24 JVM CPU seconds.
Fix: The tokens are counted once by category and token, with the number of articles that start with them. The profile is summed up from that table.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1772 -> 481 s, shuffle 0.35 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7313 -> 2437 s, shuffle 1.74 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 52 -> 23 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1697 -> 508 s, shuffle 0.35 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -146,12 +146,13 @@ def load_labeled_corpus(spark: SparkSession, data_dir: str,
 def corpus_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles, tokens and distinct tokens per category, all categories listed."""
     rows = corpus(corpus_inputs(spark, data_dir))
-    per_cat = rows.groupBy("category_id").agg(F.count(F.lit(1)).alias("n_articles"),
-                                              F.sum(F.size("tokens")).alias("n_tokens"))
-    distinct = (rows.select("category_id", F.explode("tokens").alias("tok"))
-                .groupBy("category_id").agg(F.count_distinct("tok").alias("n_distinct")))
+    # every article has a first token, so one pass over the tokens counts the articles too
+    per_token = (rows.select("category_id", F.posexplode("tokens").alias("pos", "tok")).groupBy("category_id", "tok")
+                 .agg(F.count_if(F.col("pos") == 0).alias("n_first"), F.count(F.lit(1)).alias("n")))
+    per_cat = per_token.groupBy("category_id").agg(F.sum("n_first").alias("n_articles"), F.sum("n").alias("n_tokens"),
+                                                   F.count("tok").alias("n_distinct"))
     names = read_table(spark, data_dir, "news_categories", ["category_id", "name"])
-    return (names.join(per_cat, "category_id", "left").join(distinct, "category_id", "left")
+    return (names.join(per_cat, "category_id", "left")
             .select("category_id", "name",
                     F.coalesce("n_articles", F.lit(0)).cast("bigint").alias("n_articles"),
                     F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens"),

@@ -65,6 +65,16 @@ def test_confusion_matrix_covers_the_test_part(spark, sf001):
     assert right > max(parts.values()) / parts.total() + 0.3
 
 
+def test_category_counts_match_a_plain_count_of_one_segmentation(spark, sf001):
+    found = news.corpus_category_counts(spark, sf001)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Generate inline") == 1
+    tokens = {r.category_id: [] for r in spark.read.parquet(sf001 + "/news_categories.parquet").collect()}
+    for r in news.corpus(news.corpus_inputs(spark, sf001)).collect():
+        tokens[r.category_id].append(r.tokens)
+    want = {c: (len(texts), sum(map(len, texts)), len({t for text in texts for t in text})) for c, texts in tokens.items()}
+    assert {r.category_id: (r.n_articles, r.n_tokens, r.n_distinct) for r in found.collect()} == want
+
+
 def test_weights_come_from_term_counts_made_once(spark, sf0001):
     weights = news.tf_idf_weights(spark, sf0001)
     assert weights.columns == ["file_name", "record_no", "bucket", "count", "weight"]
